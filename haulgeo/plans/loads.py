@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from haulgeo.operators import geocoding
 from haulgeo.operators.cleaning import CleanResult, clean_tab
+from haulgeo.operators.incremental import initial_state
 from haulgeo.plans.context import JobContext
 from haulgeo.sources.tables import CLEAN_NAME
 
@@ -23,10 +24,14 @@ def clean_table(ctx: JobContext, tab: str) -> DataFrame:
 
 
 def publish_clean(ctx: JobContext, tab: str) -> DataFrame:
-    """Write the clean table of ``tab`` (replacing any earlier version) and its quarantine."""
-    result = clean(ctx, tab)
-    ctx.store.write(result.quarantine, f"quarantine_{CLEAN_NAME[tab]}")
-    return ctx.store.write(result.clean, CLEAN_NAME[tab])
+    """Write the clean table of ``tab`` (replacing any earlier version) and its quarantine.
+
+    The table is committed together with its per-load-id raw row counts, which later
+    incremental batches need to detect repeats across batches.
+    """
+    state = initial_state(ctx.tab(tab), tab)
+    ctx.store.write(state.quarantine, f"quarantine_{CLEAN_NAME[tab]}")
+    return ctx.store.write_parts({"rows": state.rows, "id_counts": state.id_counts}, CLEAN_NAME[tab])
 
 
 def fact_table(ctx: JobContext) -> DataFrame:

@@ -51,12 +51,46 @@ class TableStore:
         return self.current_path(name) is not None
 
     # -- reads and writes -----------------------------------------------------------------
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, part: str | None = None) -> DataFrame:
+        """The published table; for a multi-part table its ``rows`` part unless ``part`` is given."""
         path = self.current_path(name)
         if path is None:
             raise FileNotFoundError(f"table {name} has no published version under {self.root}")
+        parts = self.fs.list_dirs(path)
+        if part is None and "rows" in parts:
+            part = "rows"
+        if part is not None:
+            if part not in parts:
+                raise FileNotFoundError(f"table {name} has no part {part}")
+            return self.spark.read.parquet(f"{path}/{part}")
         return self.spark.read.parquet(path)
 
+    def has_part(self, name: str, part: str) -> bool:
+        path = self.current_path(name)
+        return path is not None and part in self.fs.list_dirs(path)
+
+    def write_parts(self, parts: dict[str, DataFrame], name: str, fingerprint: str | None = None) -> DataFrame:
+        """Replace table ``name`` by several datasets committed together.
+
+        Each part is written under the new version folder; the version becomes visible
+        only when its own ``_SUCCESS`` marker is written after every part has committed.
+        Returns the ``rows`` part (or the first part).
+        """
+        previous = self._versions(name)
+        seq = time.time_ns() // 1000
+        if previous:
+            seq = max(seq, int(_VERSION.match(previous[-1]).group(1)) + 1)
+        version = f"v{seq:016d}-{uuid.uuid4().hex[:8]}"
+        path = f"{self._table_dir(name)}/{version}"
+        for part, df in parts.items():
+            df.write.mode("errorifexists").parquet(f"{path}/{part}")
+        self.fs.write_text(f"{path}/_SUCCESS", "")
+        self._record(name, version, fingerprint)
+        for old in previous:
+            self.fs.delete(f"{self._table_dir(name)}/{old}")
+        first = "rows" if "rows" in parts else next(iter(parts))
+        return self.spark.read.parquet(f"{path}/{first}")
+
     def write(self, df: DataFrame, name: str, mode: str = "overwrite", fingerprint: str | None = None) -> DataFrame:
         """Write ``df`` as table ``name`` and return the published table.
 

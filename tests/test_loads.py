@@ -35,3 +35,13 @@ def test_drop_report_partitions_clean_rows(spark, data_dir):
     kept = loads.loads_locations(spark, sf).count()
     dropped = loads.geocode_drop_report(spark, sf).count()
     assert kept + dropped == z
+
+
+def test_clean_table_keeps_id_counts(spark, data_dir):
+    from haulgeo.plans.context import JobContext
+
+    sf = os.path.join(data_dir, "sf0.001")
+    loads.clean_zip_to_zip_tab(spark, sf)
+    store = JobContext(spark, sf).store
+    counts = store.read("zip_to_zip", part="id_counts")
+    assert counts.filter("copies > 1").count() > 0
