@@ -7,7 +7,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from haulgeo.runtime import warehouse_dir
+from haulgeo.runtime import checkpoint_dir, warehouse_dir
 from haulgeo.sources.store import TableStore
 from haulgeo.sources.tables import read_input, read_tab
 
@@ -37,5 +37,11 @@ class JobContext:
         return self._memo[key]
 
     def persisted(self, key: str, build: Callable[[], DataFrame]) -> DataFrame:
-        """Memoised and cached: for intermediates read by several later stages."""
-        return self.memo(key, lambda: build().persist())
+        """Memoised and checkpointed: for intermediates read by several later stages.
+
+        ``checkpoint()`` writes the intermediate to the shared checkpoint folder and cuts
+        its lineage, so later plans stay small and a lost executor recomputes from the
+        checkpoint instead of from the raw inputs.
+        """
+        checkpoint_dir(self.spark)
+        return self.memo(key, lambda: build().checkpoint())
