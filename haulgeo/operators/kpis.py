@@ -86,3 +86,20 @@ def mean_prices_rounded(df: DataFrame, key: str, prices: dict[str, str]) -> Data
         cents = F.round(F.col(src) * 100).cast("decimal(38,0)")
         aggs.append(F.round(F.avg(cents) / 100, 2).cast("double").alias(out))
     return df.groupBy(key).agg(*aggs)
+
+
+def weighted_average(pairs: DataFrame, key: str, area: str, prices: Sequence[str]) -> DataFrame:
+    """Per ``key``: KPIs averaged with weight ``w = area * loads`` over the pairs.
+
+    ``loads`` is ``sum(w * loads) / sum(w)`` rounded to 0 places; each price is the sum
+    of ``w * price`` over pairs where it is non-NULL, divided by ``sum(w)`` over all pairs
+    (so a NULL price lowers the mean), rounded to 2 places. Everything is NULL when
+    ``sum(w)`` is 0.
+    """
+    w = F.col(area) * F.col("loads")
+    total = F.sum(w)
+    aggs = [F.round(F.try_divide(F.sum(w * F.col("loads")), F.nullif(total, F.lit(0.0))), 0).alias("loads")]
+    for p in prices:
+        aggs.append(F.round(F.try_divide(F.sum(F.when(F.col(p).isNotNull(), w * F.col(p))), F.nullif(total, F.lit(0.0))), 2).alias(p))
+    out = pairs.groupBy(key).agg(*aggs)
+    return out.withColumns({p: F.coalesce(F.col(p), F.when(F.col("loads").isNotNull(), F.lit(0.0))) for p in prices})
