@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulgeo.runtime import checkpoint_dir
+from haulgeo.runtime import checkpoint_dir, cut_lineage
 
 DEFAULT_MAX_ROUNDS = 64
 
@@ -49,9 +49,9 @@ def connected_components(edges: DataFrame, max_rounds: int = DEFAULT_MAX_ROUNDS)
     Vertices on no edge do not appear; callers add them as their own components.
     """
     checkpoint_dir(edges.sparkSession)
-    current = _normalise(edges).checkpoint()
+    current = cut_lineage(_normalise(edges))
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current)).checkpoint()
+        nxt = cut_lineage(_small_star(_large_star(current)))
         changed = nxt.join(current, ["u", "v"], "left_anti").limit(1).count() + current.join(nxt, ["u", "v"], "left_anti").limit(1).count()
         current = nxt
         if changed == 0:

@@ -7,7 +7,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from haulgeo.runtime import checkpoint_dir, warehouse_dir
+from haulgeo.runtime import checkpoint_dir, cut_lineage, warehouse_dir
 from haulgeo.sources.store import TableStore
 from haulgeo.sources.tables import read_input, read_tab
 
@@ -44,4 +44,4 @@ class JobContext:
         checkpoint instead of from the raw inputs.
         """
         checkpoint_dir(self.spark)
-        return self.memo(key, lambda: build().checkpoint())
+        return self.memo(key, lambda: cut_lineage(build()))

@@ -11,6 +11,7 @@ from haulgeo.operators.spatial import point_in_polygon_join, prepare_polygons
 from haulgeo.operators.territories import assign_territories
 from haulgeo.plans.context import JobContext
 from haulgeo.plans.loads import fact_table
+from haulgeo.runtime import cut_lineage
 
 # Territory price columns and the fact-table columns they average.
 TERRITORY_PRICES = {
@@ -29,7 +30,7 @@ def side_clusters(ctx: JobContext, side: str, eps_m: float | None = None) -> tup
 
     def build():
         per_load, pts = clustering.cluster_labels(fact_table(ctx), f"{side}_geom", eps)
-        return per_load.checkpoint(), pts.checkpoint()
+        return cut_lineage(per_load), cut_lineage(pts)
 
     return ctx.memo(f"clusters:{side}:{eps}", build)
 

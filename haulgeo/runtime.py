@@ -19,19 +19,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
     Iterative jobs cut lineage with ``DataFrame.checkpoint()``, which needs this folder.
     If the SparkContext already has a checkpoint folder it is used as is; otherwise the
-    session setting is applied. A session with neither cannot run iterative jobs and raises.
+    session setting is applied. Only when neither is set does the library fall back to a
+    ``_checkpoints`` folder inside the session's table warehouse, which the cluster shares.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir() or configured
-    raise RuntimeError(
-        "no checkpoint folder: set spark.checkpoint.dir to a shared folder before running iterative jobs"
-    )
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    if not configured:
+        configured = warehouse_dir(spark).rstrip("/") + "/_checkpoints"
+    sc.setCheckpointDir(configured)
+    return sc.getCheckpointDir() or configured
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -71,3 +70,19 @@ def ship_package(spark: SparkSession) -> None:
         FileSystem(spark).write_bytes(target, buf.getvalue())
         sc.addPyFile(target)
         _SHIPPED.add(key)
+
+
+def cut_lineage(df):
+    """Materialise ``df`` in the shared checkpoint folder and return it with a short lineage.
+
+    A reliable checkpoint runs its input once to count and again to write unless the
+    input is cached, so it is cached for the duration of the checkpoint only.
+    """
+    from pyspark import StorageLevel
+
+    checkpoint_dir(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint()
+    finally:
+        cached.unpersist()
