@@ -77,10 +77,10 @@ def flatten_polygon(geom: Column) -> list[Column]:
 
 def prepare_polygons(df: DataFrame, id_col: str, geom_col: str = "geom") -> DataFrame:
     """One row per polygon: ``pid`` (= ``id_col``), area, centroid, frame, box, ``edges`` and ``arcs``."""
-    from haulgeo.runtime import ship_package
+    from haulgeo.runtime import ship_package, spread
 
     ship_package(df.sparkSession)
-    flat = df.select(F.col(id_col).cast("long").alias("pid"), *flatten_polygon(F.col(geom_col)))
+    flat = spread(df.select(F.col(id_col).cast("long").alias("pid"), *flatten_polygon(F.col(geom_col))), "pid")
     prepared = flat.mapInPandas(_prepare_batches, PREPARED_SCHEMA)
     return prepared.select(
         *[c for c in PREPARED_SCHEMA.fieldNames() if not c.startswith(("e_", "a_"))],

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from haulgeo.functions import plane, sphere
-from haulgeo.runtime import cut_lineage
+from haulgeo.runtime import cut_lineage, spread
 from haulgeo.sources.tables import POLYGON
 
 # Largest study area (in vertices) shipped to tasks; larger ones must be tiled first.
@@ -225,7 +225,7 @@ def voronoi_cells(seeds: DataFrame, aoi: DataFrame, initial_radius_m: float = IN
     finished = None
     for _ in range(max_rounds):
         with_nb = _neighbours(pending, seeds, chord)
-        cells = cut_lineage(with_nb.mapInArrow(_cells_fn(study_bc, chord), CELL_SCHEMA))
+        cells = cut_lineage(spread(with_nb, "cluster_num").mapInArrow(_cells_fn(study_bc, chord), CELL_SCHEMA))
         done = cells.filter("done").select("cluster_num", "seed_in_aoi", "area", "vor_geom")
         finished = done if finished is None else finished.unionByName(done)
         todo = cells.filter(~F.col("done"))
