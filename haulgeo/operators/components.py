@@ -52,7 +52,9 @@ def connected_components(edges: DataFrame, max_rounds: int = DEFAULT_MAX_ROUNDS)
     current = cut_lineage(_normalise(edges))
     for _ in range(max_rounds):
         nxt = cut_lineage(_small_star(_large_star(current)))
-        changed = nxt.join(current, ["u", "v"], "left_anti").limit(1).count() + current.join(nxt, ["u", "v"], "left_anti").limit(1).count()
+        # One job: an edge present in only one of the two rounds means the graph still changes.
+        diff = nxt.withColumn("_n", F.lit(True)).join(current.withColumn("_c", F.lit(True)), ["u", "v"], "full_outer")
+        changed = diff.filter(F.col("_n").isNull() | F.col("_c").isNull()).limit(1).count()
         current = nxt
         if changed == 0:
             break

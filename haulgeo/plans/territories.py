@@ -177,13 +177,18 @@ def aoi_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     prepared_aoi = prepare_polygons(ctx.input("aoi").withColumn("__aoi_id", F.monotonically_increasing_id()), "__aoi_id")
     out = None
     for side in ("shipper", "consignee"):
-        pts = tagged.select(F.col(f"{side}_geom").alias("pt")).filter(F.col("pt").isNotNull()).groupBy("pt").agg(F.count(F.lit(1)).alias("n"))
-        pts = pts.select("pt", "n", F.col("pt.lon").alias("lon"), F.col("pt.lat").alias("lat"))
-        inside = point_in_polygon_join(pts, prepared_aoi).select("pt", "n").distinct()
-        part = tagged.agg(
-            F.count(F.col(f"{side}_geom")).alias("loads"),
-            F.count(F.col(f"{side}_cid")).alias("with_territory"),
-        ).crossJoin(inside.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("inside_aoi")))
+        # Loads are first reduced to one row per distinct point, so a point holding many
+        # loads costs one row in the containment join.
+        per_pt = tagged.groupBy(F.col(f"{side}_geom").alias("pt")).agg(
+            F.count(F.lit(1)).alias("n"), F.count(F.col(f"{side}_cid")).alias("n_cid")
+        )
+        pts = per_pt.filter(F.col("pt").isNotNull()).select("pt", F.col("pt.lon").alias("lon"), F.col("pt.lat").alias("lat"))
+        inside = point_in_polygon_join(pts, prepared_aoi).select("pt").distinct().withColumn("inside", F.lit(True))
+        part = per_pt.join(inside, "pt", "left").agg(
+            F.coalesce(F.sum(F.when(F.col("pt").isNotNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("loads"),
+            F.coalesce(F.sum(F.when(F.col("inside"), F.col("n"))), F.lit(0)).cast("bigint").alias("inside_aoi"),
+            F.coalesce(F.sum("n_cid"), F.lit(0)).cast("bigint").alias("with_territory"),
+        )
         part = part.select(F.lit(side).alias("side"), "loads", "inside_aoi", "with_territory")
         out = part if out is None else out.unionByName(part)
     return out
