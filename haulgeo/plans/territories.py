@@ -81,17 +81,25 @@ def cluster_eps_sweep(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---- territory cells ------------------------------------------------------------------------
 
 def side_cells(ctx: JobContext, side: str) -> DataFrame:
-    """Kept cells of one side: ``cluster_num, rowids, area, vor_geom`` (seeds inside the study area)."""
+    """Kept cells of one side: ``cluster_num, area, vor_geom`` (seeds inside the study area)."""
 
     def build():
         cents = side_centroids(ctx, side)
         cells = voronoi.voronoi_cells(cents.select("cluster_num", "sx", "sy", "sz"), ctx.input("aoi"))
-        kept = cells.filter("seed_in_aoi").select("cluster_num", "area", "vor_geom")
-        return kept.join(cents.select("cluster_num", "rowids"), "cluster_num").select("cluster_num", "rowids", "area", "vor_geom")
+        return cells.filter("seed_in_aoi").select("cluster_num", "area", "vor_geom")
 
     return ctx.persisted(f"cells:{side}", build)
 
 
+def cells_with_members(ctx: JobContext, side: str) -> DataFrame:
+    """Kept cells with their cluster's member load ids: ``cluster_num, rowids, area, vor_geom``.
+
+    Member ids are attached only for output; the cells reused by later steps stay narrow.
+    """
+    members = side_centroids(ctx, side).select("cluster_num", "rowids")
+    return side_cells(ctx, side).join(members, "cluster_num").select("cluster_num", "rowids", "area", "vor_geom")
+
+
 def prepared_cells(ctx: JobContext, side: str) -> DataFrame:
     return ctx.persisted(f"prepared_cells:{side}", lambda: prepare_polygons(side_cells(ctx, side), "cluster_num", "vor_geom"))
 
@@ -121,13 +129,13 @@ def territory_kpis(ctx: JobContext, side: str) -> DataFrame:
 def shipper_voronoi_cells(spark: SparkSession, source_dir: str) -> DataFrame:
     """Nearest-centroid cells of the shipper clusters clipped to the study area; table ``voronoi_shipper``."""
     ctx = JobContext(spark, source_dir)
-    return ctx.store.write(side_cells(ctx, "shipper"), "voronoi_shipper")
+    return ctx.store.write(cells_with_members(ctx, "shipper"), "voronoi_shipper")
 
 
 def consignee_voronoi_cells(spark: SparkSession, source_dir: str) -> DataFrame:
     """Nearest-centroid cells of the consignee clusters clipped to the study area; table ``voronoi_consignee``."""
     ctx = JobContext(spark, source_dir)
-    return ctx.store.write(side_cells(ctx, "consignee"), "voronoi_consignee")
+    return ctx.store.write(cells_with_members(ctx, "consignee"), "voronoi_consignee")
 
 
 def load_territories(spark: SparkSession, source_dir: str) -> DataFrame:
