@@ -8,12 +8,12 @@ Distribution:
 1. Loads are reduced to distinct points; a point's vertex id is the smallest load id
    at it, so a component's smallest vertex id is the smallest load id of the cluster.
 2. Points are binned on the 3-D unit-vector grid with side ``chord(eps) / sqrt(3)``.
-   Any two points of one bin are linked (the bin diagonal is the chord), so each point
-   is linked to its bin's representative: a star, not all pairs.
+   Any two points of one bin are linked (the bin diagonal is the chord), so the points
+   of a bin are one vertex, its representative (smallest point id): no pairs.
 3. Two bins up to two steps apart are linked when any of their points are. This is a
    left-semi join of points against neighbouring bins with the chord test as the join
    condition; a semi join stops at the first match, so pairs are never materialised.
-4. Components of the resulting graph give the clusters.
+4. Components of the graph of bins give the clusters; each point takes its bin's.
 """
 
 from __future__ import annotations
@@ -57,7 +57,6 @@ def point_clusters(points: DataFrame, eps_m: float) -> DataFrame:
     )
     reps = binned.groupBy("bx", "by", "bz").agg(F.min("vertex").alias("rep"))
     binned = binned.join(reps, ["bx", "by", "bz"])
-    star = binned.filter(F.col("vertex") != F.col("rep")).select(F.col("vertex").alias("u"), F.col("rep").alias("v"))
 
     # Probe each point against the neighbouring bins that could hold a linked point,
     # keeping only bins that are lexicographically larger (each bin pair is tested once
@@ -84,8 +83,11 @@ def point_clusters(points: DataFrame, eps_m: float) -> DataFrame:
         & ((probes["px"] - targets["qx"]) ** 2 + (probes["py"] - targets["qy"]) ** 2 + (probes["pz"] - targets["qz"]) ** 2 <= chord * chord)
     )
     linked = probes.join(targets, cond, "left_semi").select(F.col("rep").alias("u"), F.col("nrep").alias("v"))
-    edges = star.unionByName(linked)
-    return components_with_isolated(points, edges)
+    # Components run over bins (one vertex per representative); every point then takes its
+    # bin's component. A bin's representative is its smallest point id, so the smallest
+    # representative of a component is also its smallest point id.
+    bins = components_with_isolated(reps.select(F.col("rep").alias("vertex")), linked)
+    return binned.join(bins.select(F.col("vertex").alias("rep"), "component"), "rep").select("vertex", "component")
 
 
 def cluster_labels(loads: DataFrame, geom: str, eps_m: float) -> tuple[DataFrame, DataFrame]:
