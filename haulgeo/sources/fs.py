@@ -49,18 +49,24 @@ class FileSystem:
         return sorted(out)
 
     def write_text(self, path: str, text: str) -> None:
-        """Write a small file; the write is published by renaming a uniquely named sibling."""
+        """Write a new small file, published by renaming a uniquely named sibling.
+
+        Fails if ``path`` already exists: callers only ever write new files.
+        """
+        import uuid
+
         fs = self._fs(path)
         target = self._path(path)
-        tmp = self._path(path + ".inprogress")
-        stream = fs.create(tmp, True)
+        if fs.exists(target):
+            raise FileExistsError(path)
+        tmp = self._path(f"{path}.{uuid.uuid4().hex}.inprogress")
+        stream = fs.create(tmp, False)
         try:
             stream.write(bytearray(text.encode("utf-8")))
         finally:
             stream.close()
-        if fs.exists(target):
-            fs.delete(target, False)
-        fs.rename(tmp, target)
+        if not fs.rename(tmp, target):
+            raise FileExistsError(path)
 
     def write_bytes(self, path: str, data: bytes) -> None:
         fs = self._fs(path)
@@ -87,7 +93,7 @@ class FileSystem:
             stream.close()
 
     def delete(self, path: str) -> None:
-        """Delete a folder that the caller created itself in this run or an earlier one."""
+        """Delete a folder that the caller created itself in this run."""
         if self.exists(path):
             self._fs(path).delete(self._path(path), True)
 

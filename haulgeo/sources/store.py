@@ -3,16 +3,22 @@
 Each write goes to a new version folder ``<root>/<name>/v<seq>-<id>``. Spark's output
 committer writes ``_SUCCESS`` only when the whole job has committed, and readers only
 see the newest version that has it, so a replaced table is never visible half-written.
-Older versions (made by this store) are removed after the new one is published.
+Dropping a table writes a ``dropped-<seq>`` marker that hides every older version.
 
-A small manifest per table records a fingerprint of the inputs it was built from, so a
-rebuild can skip tables that are already finished from the same inputs.
+The store deletes only version folders that this process wrote itself (a superseded
+version of the same run); versions left by earlier runs stay in place, unseen, for the
+operator's own retention policy.
+
+Each version carries a small manifest with a fingerprint of the inputs it was built
+from, so a rebuild can skip tables that are already finished from the same inputs.
 """
 
 from __future__ import annotations
 
 import json
+import os
 import re
+import threading
 import time
 import uuid
 
@@ -21,6 +27,11 @@ from pyspark.sql import DataFrame, SparkSession
 from haulgeo.sources.fs import FileSystem
 
 _VERSION = re.compile(r"^v(\d{16})-([0-9a-f]{8})$")
+_DROPPED = re.compile(r"^dropped-(\d{16})$")
+
+# Version folders written by this process; only these may be deleted when superseded.
+_WRITTEN: set[str] = set()
+_LOCK = threading.Lock()
 
 
 class TableExistsError(RuntimeError):
@@ -40,8 +51,35 @@ class TableStore:
     def _versions(self, name: str) -> list[str]:
         return [d for d in self.fs.list_dirs(self._table_dir(name)) if _VERSION.match(d)]
 
+    def _drop_seq(self, name: str) -> int:
+        seqs = [int(m.group(1)) for f, _, _ in self.fs.list_files(self._table_dir(name)) if (m := _DROPPED.match(os.path.basename(f)))]
+        return max(seqs, default=-1)
+
+    def _next_seq(self, name: str) -> int:
+        last = max([int(_VERSION.match(v).group(1)) for v in self._versions(name)] + [self._drop_seq(name)], default=-1)
+        return max(time.time_ns() // 1000, last + 1)
+
+    def _new_version(self, name: str) -> tuple[str, str]:
+        version = f"v{self._next_seq(name):016d}-{uuid.uuid4().hex[:8]}"
+        path = f"{self._table_dir(name)}/{version}"
+        with _LOCK:
+            _WRITTEN.add(path)
+        return version, path
+
+    def _retire(self, name: str, keep: str | None = None) -> None:
+        """Delete superseded versions of ``name`` that this process wrote; leave the rest."""
+        for version in self._versions(name):
+            path = f"{self._table_dir(name)}/{version}"
+            if version != keep and path in _WRITTEN:
+                self.fs.delete(path)
+                with _LOCK:
+                    _WRITTEN.discard(path)
+
     def current_path(self, name: str) -> str | None:
+        floor = self._drop_seq(name)
         for version in reversed(self._versions(name)):
+            if int(_VERSION.match(version).group(1)) <= floor:
+                return None
             path = f"{self._table_dir(name)}/{version}"
             if self.fs.exists(f"{path}/_SUCCESS"):
                 return path
@@ -76,18 +114,12 @@ class TableStore:
         only when its own ``_SUCCESS`` marker is written after every part has committed.
         Returns the ``rows`` part (or the first part).
         """
-        previous = self._versions(name)
-        seq = time.time_ns() // 1000
-        if previous:
-            seq = max(seq, int(_VERSION.match(previous[-1]).group(1)) + 1)
-        version = f"v{seq:016d}-{uuid.uuid4().hex[:8]}"
-        path = f"{self._table_dir(name)}/{version}"
+        version, path = self._new_version(name)
         for part, df in parts.items():
             df.write.mode("errorifexists").parquet(f"{path}/{part}")
+        self._record(path, version, fingerprint)
         self.fs.write_text(f"{path}/_SUCCESS", "")
-        self._record(name, version, fingerprint)
-        for old in previous:
-            self.fs.delete(f"{self._table_dir(name)}/{old}")
+        self._retire(name, keep=version)
         first = "rows" if "rows" in parts else next(iter(parts))
         return self.spark.read.parquet(f"{path}/{first}")
 
@@ -104,41 +136,34 @@ class TableStore:
                 raise TableExistsError(f"table {name} already exists under {self.root}")
             if mode == "ignore":
                 return self.read(name)
-        seq = time.time_ns() // 1000
-        previous = self._versions(name)
-        if previous:
-            last = int(_VERSION.match(previous[-1]).group(1))
-            seq = max(seq, last + 1)
-        version = f"v{seq:016d}-{uuid.uuid4().hex[:8]}"
-        path = f"{self._table_dir(name)}/{version}"
+        version, path = self._new_version(name)
         df.write.mode("errorifexists").parquet(path)
-        self._record(name, version, fingerprint)
-        for old in previous:
-            self.fs.delete(f"{self._table_dir(name)}/{old}")
+        self._record(path, version, fingerprint)
+        self._retire(name, keep=version)
         return self.spark.read.parquet(path)
 
     def drop(self, name: str) -> None:
-        """Remove every version of a table that this store wrote."""
-        for version in self._versions(name):
-            self.fs.delete(f"{self._table_dir(name)}/{version}")
-        self.fs.delete(f"{self._table_dir(name)}/_manifest.json")
+        """Make table ``name`` absent: a drop marker hides every existing version."""
+        if not self._versions(name):
+            return
+        self.fs.write_text(f"{self._table_dir(name)}/dropped-{self._next_seq(name):016d}", "")
+        self._retire(name)
 
     # -- manifest -----------------------------------------------------------------------
-    def _record(self, name: str, version: str, fingerprint: str | None) -> None:
+    def _record(self, path: str, version: str, fingerprint: str | None) -> None:
         doc = {"version": version, "fingerprint": fingerprint, "written_at": time.time()}
-        self.fs.write_text(f"{self._table_dir(name)}/_manifest.json", json.dumps(doc))
+        self.fs.write_text(f"{path}/_manifest.json", json.dumps(doc))
 
     def manifest(self, name: str) -> dict | None:
-        text = self.fs.read_text(f"{self._table_dir(name)}/_manifest.json")
+        """The manifest of the published version of ``name``, if any."""
+        path = self.current_path(name)
+        text = self.fs.read_text(f"{path}/_manifest.json") if path else None
         return json.loads(text) if text else None
 
     def finished_with(self, name: str, fingerprint: str) -> bool:
         """True when the published version of ``name`` was built from inputs with ``fingerprint``."""
         doc = self.manifest(name)
-        if not doc or doc.get("fingerprint") != fingerprint:
-            return False
-        path = self.current_path(name)
-        return path is not None and path.endswith(doc["version"])
+        return bool(doc) and doc.get("fingerprint") == fingerprint
 
     def input_fingerprint(self, paths: list[str]) -> str:
         """Names, sizes and modification times of the input files, as one string."""
