@@ -142,3 +142,20 @@ def test_components_and_validation(spark, network):
     problems = {(r["id"], r["problem"]) for r in roads.road_edge_validation(spark, sf).collect()}
     for eid, a, b, _km, _line in edges:
         assert ((eid, "self_loop") in problems) == (a == b)
+
+
+def test_lane_routing_status_accounts_for_every_lane(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from haulgeo.plans import roads
+
+    sf = os.path.join(data_dir, "sf0.01")
+    status = {r["status"]: r["lanes"] for r in roads.lane_routing_status(spark, sf).collect()}
+    assert set(status) <= set(roads.ROUTING_STATUSES)
+    lanes = spark.read.parquet(os.path.join(sf, "lanes.parquet"))
+    assert sum(status.values()) == lanes.count()
+    assert status.get("routed", 0) == roads.lane_road_distances(spark, sf).count()
+    snapped = roads.snap_lanes(spark, sf)
+    with_points = snapped.filter(F.col("shipper_geom").isNotNull() & F.col("consignee_geom").isNotNull())
+    assert status.get("shipper_unsnapped", 0) == with_points.filter(F.col("shipper_vid").isNull()).count()
+    assert status.get("missing_point", 0) == lanes.count() - with_points.count()
