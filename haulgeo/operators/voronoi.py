@@ -235,5 +235,8 @@ def voronoi_cells(seeds: DataFrame, aoi: DataFrame, initial_radius_m: float = IN
         chord = min(2.0, max(2.0 * chord, need * 1.0000001))
         pending = seeds.join(todo.select("cluster_num"), "cluster_num", "left_semi")
     else:
+        seeds.unpersist()
         raise RuntimeError("Voronoi cells did not certify within the round limit")
+    # Every round's cells are checkpointed, so the result no longer needs the cached seeds.
+    seeds.unpersist()
     return finished
