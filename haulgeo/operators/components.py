@@ -15,11 +15,9 @@ from pyspark.sql import functions as F
 
 from haulgeo.runtime import checkpoint_dir, cut_lineage
 
-DEFAULT_MAX_ROUNDS = 64
-
 
 def _normalise(edges: DataFrame) -> DataFrame:
-    return edges.select(F.col("u").cast("long"), F.col("v").cast("long")).filter(F.col("u") != F.col("v")).distinct()
+    return edges.select("u", "v").filter(F.col("u") != F.col("v")).distinct()
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -42,15 +40,17 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.unionByName(anchor).filter(F.col("u") != F.col("v")).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = DEFAULT_MAX_ROUNDS) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``(vertex, component)`` for every vertex on an edge; the component is its smallest vertex id.
 
-    ``edges`` has long columns ``u`` and ``v``; direction, self-loops and repeats are ignored.
+    ``edges`` has columns ``u`` and ``v`` of one orderable type (ids or text keys); direction,
+    self-loops, repeats and edges with a null end are ignored. The rounds always end: each
+    one only ever moves edges to smaller vertices.
     Vertices on no edge do not appear; callers add them as their own components.
     """
     checkpoint_dir(edges.sparkSession)
     current = cut_lineage(_normalise(edges))
-    for _ in range(max_rounds):
+    while True:
         nxt = cut_lineage(_small_star(_large_star(current)))
         # One job: an edge present in only one of the two rounds means the graph still changes.
         diff = nxt.withColumn("_n", F.lit(True)).join(current.withColumn("_c", F.lit(True)), ["u", "v"], "full_outer")
@@ -58,17 +58,15 @@ def connected_components(edges: DataFrame, max_rounds: int = DEFAULT_MAX_ROUNDS)
         current = nxt
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     # At convergence every edge is (member, root) with root < member.
     members = current.select(F.col("u").alias("vertex"), F.col("v").alias("component"))
     roots = current.select(F.col("v").alias("vertex"), F.col("v").alias("component"))
     return members.unionByName(roots).groupBy("vertex").agg(F.min("component").alias("component"))
 
 
-def components_with_isolated(vertices: DataFrame, edges: DataFrame, max_rounds: int = DEFAULT_MAX_ROUNDS) -> DataFrame:
+def components_with_isolated(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """``(vertex, component)`` for every row of ``vertices`` (column ``vertex``), isolated ones included."""
-    cc = connected_components(edges, max_rounds)
+    cc = connected_components(edges)
     return (
         vertices.select("vertex").distinct()
         .join(cc, "vertex", "left")
