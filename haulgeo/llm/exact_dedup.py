@@ -48,7 +48,8 @@ def label_exact_copies(docs: DataFrame, filter_bits: int = DEFAULT_BITS) -> Data
         "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"), "text_sha256"
     )
     suspects = rows.filter("suspect")
-    groups = suspects.groupBy("text_sha256").agg(F.max(F.struct("doc_id", "row")).alias("keep"), F.count("*").alias("group_size"))
+    # Staged, so that the join deals out both sides anew and Spark can split a very large group.
+    groups = stage(suspects.groupBy("text_sha256").agg(F.max(F.struct("doc_id", "row")).alias("keep"), F.count("*").alias("group_size")), "text-groups")
     grouped = suspects.join(groups, "text_sha256").select(
         "doc_id", F.col("keep.doc_id").alias("keep_id"), "group_size", (F.col("row") == F.col("keep.row")).alias("kept"), "text_sha256"
     )
