@@ -93,6 +93,8 @@ def repeated_windows(docs: DataFrame, filter_bits: int = DEFAULT_BITS) -> DataFr
     kind = docs.schema["doc_id"].dataType.simpleString()
     found = stage(docs.filter("doc_id is not null").mapInArrow(_candidates(shared), f"doc_id {kind}, at long, window long"), "windows")
     first = found.groupBy("window").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).filter("first_id < last_id").drop("last_id")
+    # Staged, so that the join deals out both sides anew and Spark can split a very common window.
+    first = stage(first, "first-windows")
     later = found.join(first, "window").filter("doc_id > first_id")
     tag = F.col("at").bitwiseAND(F.lit(-1 << 32))
     return later.groupBy("doc_id", tag.alias("tag")).agg(F.collect_list((F.col("at") - tag).cast("int")).alias("starts"))
