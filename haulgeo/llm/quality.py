@@ -45,7 +45,10 @@ def _grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 def _slots(grams: np.ndarray, size: int) -> np.ndarray:
     """Slots for the last ``size`` bytes of ``grams``."""
     own = grams & np.uint64((1 << 8 * size) - 1)
-    return own if SLOT_BITS[size] >= 8 * size else own * _SPREAD >> np.uint64(64 - SLOT_BITS[size])
+    if SLOT_BITS[size] >= 8 * size:
+        return own
+    spread = own * _SPREAD
+    return (spread ^ spread >> np.uint64(32)) * _SPREAD >> np.uint64(64 - SLOT_BITS[size])
 
 
 def _count(batches):
@@ -58,7 +61,7 @@ def _count(batches):
 
 def _interpolation(counts: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
     """From counts of grams of ``size`` bytes: each gram's discounted share, and each context's weight for the next lower order."""
-    kinds = counts.groupBy(F.least("n", F.lit(4)).alias("n")).count().collect()
+    kinds = counts.groupBy(F.least("n", F.lit(5)).alias("n")).count().collect()
     seen = {r["n"]: r["count"] for r in kinds}
     n1, n2, n3, n4 = (seen.get(i, 0) for i in range(1, 5))
     base = n1 / (n1 + 2 * n2) if n1 and n2 else 0.5

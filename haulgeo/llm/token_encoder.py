@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import os
 import re
+from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Words whose ids a worker keeps between batches.
-KNOWN_WORDS = 200_000
+#: Words whose ids a worker keeps between batches and tasks.
+KNOWN_WORDS = 120_000
 #: A space inside or at the end of a longer run of white space, which the tokenizer keeps together.
 _LONG_GAP = re.compile(r"\s (?:\s|$)")
+#: A word of Latin letters with marks after it, or two of them parted by a line feed. The tokenizer splits letters, these marks and a single line feed.
+_LETTERS, _MARKS = "[A-Za-zÀ-ÖØ-öø-ÿ]+", r"[.,;:!?|%$&#*]*"
+_PLAIN = re.compile(f"({_LETTERS})({_MARKS})(?:(\n)({_LETTERS})({_MARKS}))?")
 
 
 def tokenizer_json(path: str | None = None) -> str:
@@ -31,6 +35,7 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(content)
         self._added = {t.content: i for i, t in self._tokenizer.get_added_tokens_decoder().items()}
         self._known: dict[str, bytes] = {}
+        self._known_alone: dict[str, bytes] = {}
 
     def _encode_each(self, texts: list[str]) -> list[bytes]:
         return [np.array(x.ids, "<u4").tobytes() for x in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -60,13 +65,29 @@ class TextEncoder:
         for i, ids in zip(whole, self._encode_each([texts[i] for i in whole])):
             out[i] = ids
         first = self._encode_each([words[0] for words in split.values()])
-        new = set().union(*split.values()).difference(self._known)
-        found = self._encode_words(list(new))
-        if len(self._known) < KNOWN_WORDS:
-            self._known.update(found)
-            table = self._known
-        else:
-            table = self._known | found
+        table = self._table(set().union(*split.values()))
         for (i, words), begin in zip(split.items(), first):
             out[i] = begin + b"".join(map(table.__getitem__, words[1:]))
         return out
+
+    def _table(self, words: set[str]) -> dict[str, bytes]:
+        """Ids of each of ``words`` after a space. Letters and marks are encoded apart, as they recur far more often."""
+        parts = {w: m.groups("") for w in words if (m := _PLAIN.fullmatch(w))}
+        letters = {p[0] for p in parts.values()} | words.difference(parts)
+        alone = {x for p in parts.values() for x in (p[1], p[2], p[3], p[4]) if x}
+        new, new_alone = list(letters.difference(self._known)), list(alone.difference(self._known_alone))
+        known = self._known | self._encode_words(new)
+        known_alone = self._known_alone | dict(zip(new_alone, self._encode_each(new_alone))) | {"": b""}
+        for kept, found in ((self._known, new), (self._known_alone, new_alone)):
+            # Short words recur most.
+            room = KNOWN_WORDS - len(kept)
+            kept.update((w, (known if kept is self._known else known_alone)[w]) for w in sorted(found, key=len)[:max(room, 0)])
+        table = {w: known[a] + known_alone[b] + known_alone[c] + known_alone[d] + known_alone[e] for w, (a, b, c, d, e) in parts.items()}
+        table.update((w, known[w]) for w in words.difference(parts))
+        return table
+
+
+@lru_cache(maxsize=1)
+def text_encoder(content: str) -> TextEncoder:
+    """The worker's encoder, with the words that earlier tasks have met."""
+    return TextEncoder(content)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from haulgeo.llm.staging import small_side
-from haulgeo.llm.token_encoder import TextEncoder, tokenizer_json
+from haulgeo.llm.token_encoder import text_encoder, tokenizer_json
 from haulgeo.llm.words import split_groups
 from haulgeo.runtime import scratch_path, ship_package
 
@@ -102,7 +102,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str | None = None)
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def chunks(batches):
-        encoder, stretch, number = TextEncoder(content.value), TaskContext.get().partitionId(), 0
+        encoder, stretch, number = text_encoder(content.value), TaskContext.get().partitionId(), 0
         ids, parts, lengths, held = [], [], [], 0
         end = np.array([END_ID], "<u4").tobytes()
 

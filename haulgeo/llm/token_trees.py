@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulgeo.llm.token_encoder import TextEncoder, tokenizer_json
+from haulgeo.llm.token_encoder import text_encoder, tokenizer_json
 from haulgeo.llm.words import split_groups
 from haulgeo.runtime import ship_package
 
@@ -111,7 +111,7 @@ def build_token_trees(docs: DataFrame, tokenizer: str | None = None) -> DataFram
     content = docs.sparkSession.sparkContext.broadcast(tokenizer_json(tokenizer))
 
     def build(batches):
-        encoder = TextEncoder(content.value)
+        encoder = text_encoder(content.value)
         for batch in batches:
             texts = batch.column(1).to_pylist()
             for start, end in split_groups(texts, 16_000_000):
@@ -133,7 +133,7 @@ def edit_token_trees(trees: DataFrame, tokenizer: str | None = None) -> DataFram
     content = trees.sparkSession.sparkContext.broadcast(tokenizer_json(tokenizer))
 
     def update(batches):
-        encoder = TextEncoder(content.value)
+        encoder = text_encoder(content.value)
         for batch in batches:
             done, stale = [], []
             for row in batch.to_pylist():
