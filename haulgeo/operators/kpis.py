@@ -78,13 +78,13 @@ def monthly_distinct_estimates(loads: DataFrame, rsd: float = 0.004) -> DataFram
 def mean_prices_rounded(df: DataFrame, key: str, prices: dict[str, str]) -> DataFrame:
     """Per key: load count and exact means of the price columns rounded to cents.
 
-    Means are taken over integer cents as decimals, so rounding halves away from zero
-    is exact and does not depend on floating-point summation order.
+    Sums are decimals and each mean is rounded once, halves away from zero, so the result
+    is exact and does not depend on the order of summation.
     """
     aggs = [F.count(F.lit(1)).alias("loads")]
     for out, src in prices.items():
-        cents = F.round(F.col(src) * 100).cast("decimal(38,0)")
-        aggs.append(F.round(F.avg(cents) / 100, 2).cast("double").alias(out))
+        total = F.sum(F.col(src).cast("decimal(18,6)")).cast("decimal(24,6)")
+        aggs.append(F.round(total / F.nullif(F.count(src), F.lit(0)).cast("decimal(12,0)"), 2).cast("double").alias(out))
     return df.groupBy(key).agg(*aggs)
 
 

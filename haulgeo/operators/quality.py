@@ -53,7 +53,7 @@ def check_conditions(raw: DataFrame, tab: str) -> dict[str, Column]:
     for name in MONEY_COLUMNS:
         money_bad = money_bad | _money_unreadable(F.col(name))
     if "Zip" in raw.columns:
-        bad_zip = ~F.coalesce(F.col("Zip").rlike(r"^[0-9]{5}$"), F.lit(False))
+        bad_zip = ~F.coalesce(F.col("Zip").rlike(r"^[0-9]{5}\z"), F.lit(False))
     else:
         bad_zip = ~(_zip_in_range(F.col("Ship_Zip")) & _zip_in_range(F.col("Deliver_Zip")))
     return {

@@ -48,6 +48,16 @@ class FileSystem:
                 out.append((st.getPath().toString(), int(st.getLen()), int(st.getModificationTime())))
         return sorted(out)
 
+    def list_tree(self, path: str) -> list[tuple[str, int, int]]:
+        """(name, length, modification time) of all files under ``path``, at any depth."""
+        if not self.exists(path):
+            return []
+        files, out = self._fs(path).listFiles(self._path(path), True), []
+        while files.hasNext():
+            st = files.next()
+            out.append((st.getPath().toString(), int(st.getLen()), int(st.getModificationTime())))
+        return sorted(out)
+
     def write_text(self, path: str, text: str) -> None:
         """Write a new small file, published by renaming a uniquely named sibling.
 

@@ -166,9 +166,11 @@ class TableStore:
         return bool(doc) and doc.get("fingerprint") == fingerprint
 
     def input_fingerprint(self, paths: list[str]) -> str:
-        """Names, sizes and modification times of the input files, as one string."""
+        """Names, sizes and modification times of all files of the inputs, partition folders included, as one string."""
         parts = []
         for path in sorted(paths):
-            for file_name, length, mtime in self.fs.list_files(path):
-                parts.append(f"{file_name}:{length}:{mtime}")
+            files = self.fs.list_tree(path)
+            if not files:
+                raise FileNotFoundError(f"no input files under {path}")
+            parts += [f"{file_name}:{length}:{mtime}" for file_name, length, mtime in files]
         return json.dumps(parts)

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from conftest import duck, rows_of_duck, rows_of_spark
+from table_compare import duck, rows_of_duck, rows_of_spark
 from haulgeo.plans import loads
 
 CASES = [

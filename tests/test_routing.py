@@ -8,7 +8,7 @@ import os
 import numpy as np
 import pytest
 
-from conftest import duck
+from table_compare import duck
 
 
 def _seg_dist(p, a, b):

@@ -8,7 +8,7 @@ import os
 import numpy as np
 import pytest
 
-from conftest import duck
+from table_compare import duck
 from haulgeo.functions import sphere
 from haulgeo.operators.spatial import point_in_polygon_join, prepare_polygons, within_distance_join
 
