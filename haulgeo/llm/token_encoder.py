@@ -56,18 +56,18 @@ class TextEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         out: list[bytes | None] = [None] * len(texts)
-        split, whole = {}, []
-        for i, text in enumerate(texts):
-            if _LONG_GAP.search(text) or any(x in text for x in self._added):
-                whole.append(i)
-            else:
-                split[i] = text.split(" ")
+        whole = [i for i, text in enumerate(texts) if _LONG_GAP.search(text) or any(x in text for x in self._added)]
         for i, ids in zip(whole, self._encode_each([texts[i] for i in whole])):
             out[i] = ids
-        first = self._encode_each([words[0] for words in split.values()])
-        table = self._table(set().union(*split.values()))
-        for (i, words), begin in zip(split.items(), first):
-            out[i] = begin + b"".join(map(table.__getitem__, words[1:]))
+        rest = [i for i, ids in enumerate(out) if ids is None]
+        first = self._encode_each([texts[i].split(" ", 1)[0] for i in rest])
+        # Texts are split twice, as keeping all their words takes many times their size.
+        words: set[str] = set()
+        for i in rest:
+            words.update(texts[i].split(" "))
+        table = self._table(words)
+        for i, begin in zip(rest, first):
+            out[i] = begin + b"".join(map(table.__getitem__, texts[i].split(" ")[1:]))
         return out
 
     def _table(self, words: set[str]) -> dict[str, bytes]:

@@ -118,7 +118,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str | None = None)
                 + [(x, pa.binary()) for x in _PACKED]
             )
             texts = batch.column(1).to_pylist()
-            for start, stop in split_groups(texts, 16_000_000):
+            for start, stop in split_groups(texts, 8_000_000):
                 encoded = encoder.encode(texts[start:stop])
                 for i, tokens in enumerate(encoded, start):
                     ids.append(batch.column(0).slice(i, 1))
