@@ -146,14 +146,12 @@ def load_territories(spark: SparkSession, source_dir: str) -> DataFrame:
 def shipper_territory_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load count, rounded mean prices and polygon per shipper territory; table ``dbscan_shipper``."""
     ctx = JobContext(spark, source_dir)
-    ctx.store.drop("dbscan_shipper")
     return ctx.store.write(territory_kpis(ctx, "shipper"), "dbscan_shipper")
 
 
 def consignee_territory_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load count, rounded mean prices and polygon per consignee territory; table ``dbscan_consignee``."""
     ctx = JobContext(spark, source_dir)
-    ctx.store.drop("dbscan_consignee")
     return ctx.store.write(territory_kpis(ctx, "consignee"), "dbscan_consignee")
 
 

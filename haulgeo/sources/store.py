@@ -5,9 +5,9 @@ committer writes ``_SUCCESS`` only when the whole job has committed, and readers
 see the newest version that has it, so a replaced table is never visible half-written.
 Dropping a table writes a ``dropped-<seq>`` marker that hides every older version.
 
-The store deletes only version folders that this process wrote itself (a superseded
-version of the same run); versions left by earlier runs stay in place, unseen, for the
-operator's own retention policy.
+A write leaves earlier versions in place, so a DataFrame returned before it can still be
+read. ``discard_superseded`` deletes replaced versions, and only those that this process
+wrote itself; versions left by earlier runs stay for the operator's own retention policy.
 
 Each version carries a small manifest with a fingerprint of the inputs it was built
 from, so a rebuild can skip tables that are already finished from the same inputs.
@@ -66,11 +66,14 @@ class TableStore:
             _WRITTEN.add(path)
         return version, path
 
-    def _retire(self, name: str, keep: str | None = None) -> None:
-        """Delete superseded versions of ``name`` that this process wrote; leave the rest."""
-        for version in self._versions(name):
+    def discard_superseded(self, name: str, keep: int = 1) -> None:
+        """Delete versions of ``name`` that this process wrote, except the newest ``keep``.
+
+        DataFrames that read a deleted version fail afterwards.
+        """
+        for version in self._versions(name)[:-keep]:
             path = f"{self._table_dir(name)}/{version}"
-            if version != keep and path in _WRITTEN:
+            if path in _WRITTEN:
                 self.fs.delete(path)
                 with _LOCK:
                     _WRITTEN.discard(path)
@@ -119,7 +122,6 @@ class TableStore:
             df.write.mode("errorifexists").parquet(f"{path}/{part}")
         self._record(path, version, fingerprint)
         self.fs.write_text(f"{path}/_SUCCESS", "")
-        self._retire(name, keep=version)
         first = "rows" if "rows" in parts else next(iter(parts))
         return self.spark.read.parquet(f"{path}/{first}")
 
@@ -139,7 +141,6 @@ class TableStore:
         version, path = self._new_version(name)
         df.write.mode("errorifexists").parquet(path)
         self._record(path, version, fingerprint)
-        self._retire(name, keep=version)
         return self.spark.read.parquet(path)
 
     def drop(self, name: str) -> None:
@@ -147,7 +148,6 @@ class TableStore:
         if not self._versions(name):
             return
         self.fs.write_text(f"{self._table_dir(name)}/dropped-{self._next_seq(name):016d}", "")
-        self._retire(name)
 
     # -- manifest -----------------------------------------------------------------------
     def _record(self, path: str, version: str, fingerprint: str | None) -> None:

@@ -115,6 +115,28 @@ def test_relational_routes_agree_with_local_dijkstra(spark, network):
         assert abs(rel[k] - local[k]) < 1e-9
 
 
+def test_large_corridors_keep_their_steps(spark, network, monkeypatch):
+    from haulgeo.operators import routing
+    from haulgeo.plans import roads
+    from haulgeo.plans.context import JobContext
+
+    sf, edges, _lanes = network
+    ends = {e[0]: ({e[1], e[2]}, e[3]) for e in edges}
+    want = {r["route"]: r["cost"] for r in roads.route_results(JobContext(spark, sf)).collect()}
+    monkeypatch.setattr(routing, "MAX_LOCAL_EDGES", 0)
+    ctx = JobContext(spark, sf)
+    sides = {r["route"]: (r["src"], r["dst"]) for r in roads.lane_routes(ctx).collect()}
+    got = {r["route"]: r for r in roads.route_results(ctx).collect()}
+    assert got.keys() == want.keys() and want
+    for route, row in got.items():
+        at = sides[route][0]
+        for step in row["steps"]:
+            assert step["from_vid"] == at and ends[step["edge_id"]] == ({at, step["to_vid"]}, step["km"])
+            at = step["to_vid"]
+        assert at == sides[route][1]
+        assert abs(sum(s["km"] for s in row["steps"]) - want[route]) < 1e-6
+
+
 def test_snap_prefers_source_and_respects_radius(spark):
     from haulgeo.operators.routing import snap_lanes
 

@@ -16,7 +16,7 @@ def test_replace_drop_and_rewrite(spark):
     store.write(spark.range(3), "t")
     store.write(spark.range(5), "t")
     assert store.read("t").count() == 5
-    # The superseded version was written by this process, so it is gone.
+    store.discard_superseded("t")
     assert len(_versions(store, "t")) == 1
     store.drop("t")
     assert not store.exists("t")
@@ -35,10 +35,19 @@ def test_versions_of_an_earlier_run_are_kept(spark):
     # Forget what this process wrote, as a new run would.
     store_module._WRITTEN.clear()
     store.write(spark.range(4), "t")
-    assert store.read("t").count() == 4
+    store.write(spark.range(5), "t")
+    store.discard_superseded("t")
+    assert store.read("t").count() == 5
     assert len(_versions(store, "t")) == 2
     store.drop("t")
-    assert not store.exists("t") and len(_versions(store, "t")) == 1
+    assert not store.exists("t")
+
+
+def test_earlier_result_survives_a_later_write(spark):
+    store = TableStore(spark, scratch_path(spark, "store"))
+    earlier = store.write(spark.range(3), "t")
+    store.write(spark.range(5), "t")
+    assert earlier.count() == 3 and store.read("t").count() == 5
 
 
 def test_parts_commit_together_with_manifest(spark):
