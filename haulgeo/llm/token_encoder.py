@@ -3,19 +3,27 @@
 from __future__ import annotations
 
 import os
-import re
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-#: Words whose ids a worker keeps between batches and tasks.
-KNOWN_WORDS = 120_000
-#: A space inside or at the end of a longer run of white space, which the tokenizer keeps together.
-_LONG_GAP = re.compile(r"\s (?:\s|$)")
+#: Pieces of words whose ids a worker keeps between batches and tasks.
+KNOWN_PIECES = 500_000
+#: The splitting rule that the word-wise way relies on; texts for other tokenizers are encoded whole.
+_SPLITS_WORDS = "ByteLevel(add_prefix_space=False, trim_offsets=True, use_regex=True)"
+#: A word with white space or nothing after its leading space: a longer gap, which the tokenizer keeps together.
+_GAP = r"^(?:$|[\p{Z}\s\v\x1c-\x1f\x85])"
 #: A word of Latin letters with marks after it, or two of them parted by a line feed. The tokenizer splits letters, these marks and a single line feed.
-_LETTERS, _MARKS = "[A-Za-zÀ-ÖØ-öø-ÿ]+", r"[.,;:!?|%$&#*]*"
-_PLAIN = re.compile(f"({_LETTERS})({_MARKS})(?:(\n)({_LETTERS})({_MARKS}))?")
+_LETTERS, _MARKS = r"[A-Za-zÀ-ÖØ-öø-ÿ]+", r"[.,;:!?|%$&#*]*"
+_PLAIN = rf"^(?P<first>{_LETTERS})(?P<marks>{_MARKS})(?:(?P<feed>\n)(?P<second>{_LETTERS})(?P<more>{_MARKS}))?$"
+#: Byte-level tokenizers write each byte as its Latin-1 character; those without a visible one as the characters from 256 on.
+_HIDDEN = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_VISIBLE = np.arange(256, dtype="<u2")
+_VISIBLE[_HIDDEN] = 256 + np.arange(len(_HIDDEN))
 
 
 def tokenizer_json(path: str | None = None) -> str:
@@ -24,6 +32,19 @@ def tokenizer_json(path: str | None = None) -> str:
         return file.read()
 
 
+def _packed(ids: list[list[int]]) -> pa.Array:
+    """Each list of ids as little-endian uint32 bytes."""
+    ends = np.cumsum([0, *map(len, ids)], dtype=np.int64) * 4
+    data = np.fromiter(chain.from_iterable(ids), "<u4", ends[-1] // 4)
+    return pa.Array.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(ends), pa.py_buffer(data)])
+
+
+def _visible(pieces: list[str]) -> list[str]:
+    """``pieces`` (without zero bytes) as the tokenizer's model writes them."""
+    data = np.frombuffer("\0".join(pieces).encode(), np.uint8)
+    return _VISIBLE[data].tobytes().decode("utf-16-le").split(chr(_VISIBLE[0])) if pieces else []
+
+
 class TextEncoder:
     """Gives each text's ids as little-endian uint32 bytes, equal to ``encode(text, add_special_tokens=False)``.
 
@@ -33,61 +54,70 @@ class TextEncoder:
 
     def __init__(self, content: str):
         self._tokenizer = Tokenizer.from_str(content)
-        self._added = {t.content: i for i, t in self._tokenizer.get_added_tokens_decoder().items()}
-        self._known: dict[str, bytes] = {}
-        self._known_alone: dict[str, bytes] = {}
-
-    def _encode_each(self, texts: list[str]) -> list[bytes]:
-        return [np.array(x.ids, "<u4").tobytes() for x in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _encode_words(self, words: list[str]) -> dict[str, bytes]:
-        """Ids of words after a space. An added token, which no word holds, parts them within one text."""
-        if not self._added:
-            return dict(zip(words, self._encode_each([" " + w for w in words])))
-        (mark, number), out = next(iter(self._added.items())), {}
-        for start in range(0, len(words), 1_000):
-            part = words[start:start + 1_000]
-            ids = np.array(self._tokenizer.encode_batch_fast([" " + f"{mark} ".join(part)], add_special_tokens=False)[0].ids, "<u4")
-            ends = np.flatnonzero(ids == number)
-            packed = ids.tobytes()
-            begins, ends = [0, *(4 * ends + 4).tolist()], [*(4 * ends).tolist(), len(packed)]
-            out.update(zip(part, (packed[a:b] for a, b in zip(begins, ends, strict=True)), strict=True))
-        return out
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        out: list[bytes | None] = [None] * len(texts)
-        whole = [i for i, text in enumerate(texts) if _LONG_GAP.search(text) or any(x in text for x in self._added)]
-        for i, ids in zip(whole, self._encode_each([texts[i] for i in whole])):
-            out[i] = ids
-        rest = [i for i, ids in enumerate(out) if ids is None]
-        first = self._encode_each([texts[i].split(" ", 1)[0] for i in rest])
-        # Texts are split twice, as keeping all their words takes many times their size.
-        words: set[str] = set()
-        for i in rest:
-            words.update(texts[i].split(" "))
-        table = self._table(words)
-        for i, begin in zip(rest, first):
-            out[i] = begin + b"".join(map(table.__getitem__, texts[i].split(" ")[1:]))
-        return out
-
-    def _table(self, words: set[str]) -> dict[str, bytes]:
+        self._model = self._tokenizer.model
+        self._added = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self._by_word = self._tokenizer.normalizer is None and str(self._tokenizer.pre_tokenizer) == _SPLITS_WORDS
+        self._known, self._known_ids = pa.array([], pa.string()), _packed([])
+
+    def _encode_each(self, texts: list[str]) -> pa.Array:
+        return _packed([x.ids for x in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The ids of each of ``texts`` (strings without nulls)."""
+        if not self._by_word or not len(texts):
+            return self._encode_each(texts.to_pylist())
+        split = pc.split_pattern(texts, " ")
+        bounds = split.offsets.to_numpy()
+        words = split.flatten().dictionary_encode()
+        starts = bounds[:-1] - bounds[0]
+        gaps = pc.match_substring_regex(words.dictionary, _GAP).take(words.indices).to_numpy(zero_copy_only=False)
+        gaps[starts] = False
+        whole = np.add.reduceat(gaps, starts, dtype=np.int64) > 0
+        for token in self._added:
+            whole |= pc.match_substring(texts, token).to_numpy(zero_copy_only=False)
+        # A text's first word has no space before it. It and texts encoded whole are put in place of words.
+        table, at = self._words(words.dictionary), words.indices.to_numpy().astype(np.int64)
+        alone = self._encode_each([text if all_of_it else text.split(" ", 1)[0] for text, all_of_it in zip(texts.to_pylist(), whole)])
+        at[np.repeat(whole, np.diff(bounds))] = len(table) + len(alone)
+        at[starts] = len(table) + np.arange(len(alone))
+        ids = pa.concat_arrays([table, alone, _packed([[]])]).take(pa.array(at))
+        _, ends, data = ids.buffers()
+        ends = np.frombuffer(ends, np.int64)[np.append(starts, len(at))]
+        return pa.Array.from_buffers(pa.large_binary(), len(texts), [None, pa.py_buffer(ends), data])
+
+    def counts(self, texts: list[str]) -> list[int]:
+        """The number of ids of each of ``texts``."""
+        return [size // 4 for size in pc.binary_length(self.encode(pa.array(texts, pa.string()))).to_pylist()]
+
+    def _words(self, words: pa.Array) -> pa.Array:
         """Ids of each of ``words`` after a space. Letters and marks are encoded apart, as they recur far more often."""
-        parts = {w: m.groups("") for w in words if (m := _PLAIN.fullmatch(w))}
-        letters = {p[0] for p in parts.values()} | words.difference(parts)
-        alone = {x for p in parts.values() for x in (p[1], p[2], p[3], p[4]) if x}
-        new, new_alone = list(letters.difference(self._known)), list(alone.difference(self._known_alone))
-        known = self._known | self._encode_words(new)
-        known_alone = self._known_alone | dict(zip(new_alone, self._encode_each(new_alone))) | {"": b""}
-        for kept, found in ((self._known, new), (self._known_alone, new_alone)):
-            # Short words recur most.
-            room = KNOWN_WORDS - len(kept)
-            kept.update((w, (known if kept is self._known else known_alone)[w]) for w in sorted(found, key=len)[:max(room, 0)])
-        table = {w: known[a] + known_alone[b] + known_alone[c] + known_alone[d] + known_alone[e] for w, (a, b, c, d, e) in parts.items()}
-        table.update((w, known[w]) for w in words.difference(parts))
-        return table
+        parts = pc.extract_regex(words, _PLAIN)
+        plain = parts.is_valid()
+        first, *others = parts.filter(plain).flatten()
+        spaced = pc.binary_join_element_wise("", first, " ")
+        pieces = pa.concat_arrays([spaced, *others]).dictionary_encode()
+        columns = self._pieces(pieces.dictionary).take(pieces.indices)
+        n = len(first)
+        joined = pc.binary_join_element_wise(*[columns.slice(i * n, n) for i in range(1 + len(others))], pa.scalar(b"", pa.large_binary()))
+        odd = self._encode_each([" " + w for w in words.filter(pc.invert(plain)).to_pylist()])
+        is_plain = plain.to_numpy(zero_copy_only=False)
+        return pa.concat_arrays([joined, odd]).take(pa.array(np.where(is_plain, np.cumsum(is_plain) - 1, n + np.cumsum(~is_plain) - 1)))
+
+    def _pieces(self, pieces: pa.Array) -> pa.Array:
+        """Ids of ``pieces``, which the tokenizer never splits before it merges their bytes."""
+        found = pc.index_in(pieces, self._known)
+        new = pieces.filter(found.is_null())
+        new_ids = _packed([[t.id for t in self._model.tokenize(x)] for x in _visible(new.to_pylist())])
+        at = found.fill_null(0).to_numpy().astype(np.int64)
+        at[found.is_null().to_numpy(zero_copy_only=False)] = len(self._known) + np.arange(len(new))
+        ids = pa.concat_arrays([self._known_ids, new_ids])
+        room = KNOWN_PIECES - len(self._known)
+        self._known = pa.concat_arrays([self._known, new.slice(0, room)])
+        self._known_ids = ids.slice(0, len(self._known))
+        return ids.take(pa.array(at))
 
 
 @lru_cache(maxsize=1)
 def text_encoder(content: str) -> TextEncoder:
-    """The worker's encoder, with the words that earlier tasks have met."""
+    """The worker's encoder, with the pieces that earlier tasks have met."""
     return TextEncoder(content)

@@ -117,10 +117,10 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str | None = None)
                 [("stretch", pa.int32()), ("number", pa.int32()), ("n_ids", pa.int64()), ("doc_ids", pa.list_(batch.schema.field(0).type)), ("lengths", pa.list_(pa.int64()))]
                 + [(x, pa.binary()) for x in _PACKED]
             )
-            texts = batch.column(1).to_pylist()
-            for start, stop in split_groups(texts, 8_000_000):
-                encoded = encoder.encode(texts[start:stop])
-                for i, tokens in enumerate(encoded, start):
+            texts = batch.column(1)
+            for start, stop in split_groups(texts.to_pylist(), 8_000_000):
+                encoded = encoder.encode(texts.slice(start, stop - start))
+                for i, tokens in enumerate(encoded.to_pylist(), start):
                     ids.append(batch.column(0).slice(i, 1))
                     parts += [tokens, end]
                     lengths.append(len(tokens) // 4 + 1)

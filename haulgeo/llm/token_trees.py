@@ -116,7 +116,7 @@ def build_token_trees(docs: DataFrame, tokenizer: str | None = None) -> DataFram
             texts = batch.column(1).to_pylist()
             for start, end in split_groups(texts, 8_000_000):
                 pieces = [cut_pieces(t) for t in texts[start:end]]
-                counts = iter([len(x) // 4 for x in encoder.encode([p for own in pieces for p in own])])
+                counts = iter(encoder.counts([p for own in pieces for p in own]))
                 trees = [TokenTree.of([len(p) for p in own], [next(counts) for _ in own]) for own in pieces]
                 part = batch.slice(start, end - start)
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array([t.chars for t in trees], _SUMS), pa.array([t.tokens for t in trees], _SUMS)], names=["doc_id", "text", "chars", "tokens"])
@@ -142,8 +142,8 @@ def edit_token_trees(trees: DataFrame, tokenizer: str | None = None) -> DataFram
                 text, starts = edit_text(row["text"], tree, edits)
                 done.append((text, tree, len(stale)))
                 stale += [(tree, piece, text[at:at + tree.chars[tree.size + piece]]) for piece, at in starts.items()]
-            for (tree, piece, _), ids in zip(stale, encoder.encode([x[2] for x in stale])):
-                tree.set(tree.tokens, piece, len(ids) // 4)
+            for (tree, piece, _), count in zip(stale, encoder.counts([x[2] for x in stale])):
+                tree.set(tree.tokens, piece, count)
             bounds = [x[2] for x in done] + [len(stale)]
             encoded = [sum(len(x[2]) for x in stale[a:b]) for a, b in zip(bounds, bounds[1:])]
             yield pa.RecordBatch.from_arrays(

@@ -4,6 +4,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -31,7 +32,7 @@ def test_word_by_word_encoding_is_exact(plain):
     texts = [some_text(rng, 12) for _ in range(4000)] + [""]
     encoder = TextEncoder(tokenizer_json())
     for _ in range(2):
-        assert [np.frombuffer(x, "<u4").tolist() for x in encoder.encode(texts)] == [plain(t) for t in texts]
+        assert [np.frombuffer(x, "<u4").tolist() for x in encoder.encode(pa.array(texts)).to_pylist()] == [plain(t) for t in texts]
 
 
 def test_packing_round_trip():
