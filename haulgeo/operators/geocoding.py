@@ -33,9 +33,9 @@ def find_inconsistent_entities(df: DataFrame, entity: str, attr: str) -> DataFra
 
 def zip_text(col: str, pad_zip: bool = False):
     """ZIP integer as text: plain decimal digits (codes below 10000 then never match
-    five-character codes) or, with ``pad_zip``, left-padded to five characters."""
+    five-character codes) or, with ``pad_zip``, codes from 0 to 9999 with leading zeros."""
     text = F.col(col).cast("string")
-    return F.lpad(text, 5, "0") if pad_zip else text
+    return F.when(F.col(col).between(0, 9999), F.lpad(text, 5, "0")).otherwise(text) if pad_zip else text
 
 
 def side_lookup(zips: DataFrame, side: str) -> DataFrame:
@@ -84,6 +84,27 @@ def loads_locations(
     return z.select(*[F.col("carrier").alias("carrier_id") if c == "carrier_id" else F.col(c) for c in LOADS_LOCATIONS_COLUMNS])
 
 
+def padding_recovery(plain: DataFrame, padded: DataFrame) -> DataFrame:
+    """Loads per side and state in two fact tables, ``padded`` being built with ``pad_zip``.
+
+    ``recovered`` counts the padded rows whose load is not in ``plain``, whichever of its
+    ZIPs was the cause, and ``recovered_final_price`` adds up what they cost.
+    """
+    known = plain.select("load_id", F.lit(True).alias("known"))
+    new = F.col("known").isNull()
+    states = ["shipper_state", "consignee_state"]
+    rows = plain.select(*states, F.lit(1).alias("plain"), F.lit(0).alias("padded"), F.lit(0).alias("new"), F.lit(0.0).alias("price")).unionByName(
+        padded.join(known, "load_id", "left").select(
+            *states, F.lit(0).alias("plain"), F.lit(1).alias("padded"), new.cast("int").alias("new"),
+            F.when(new, F.col("final_price")).otherwise(0.0).alias("price"),
+        )
+    )
+    sides = F.array(*[F.struct(F.lit(s[:-6]).alias("side"), F.col(s).alias("state")) for s in states])
+    return rows.select(F.inline(sides), "plain", "padded", "new", "price").groupBy("side", "state").agg(
+        F.sum("plain").alias("loads"), F.sum("padded").alias("padded_loads"), F.sum("new").alias("recovered"), F.sum("price").alias("recovered_final_price")
+    )
+
+
 def geocode_drop_report(
     zip_to_zip: DataFrame,
     accessorials: DataFrame,

@@ -7,12 +7,23 @@ Each job takes ``(spark, source_dir)``: ``source_dir`` holds the input tables as
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from haulgeo.functions.text import strip_line_breaks
 from haulgeo.operators import geocoding
 from haulgeo.operators.cleaning import CleanResult, clean_tab
 from haulgeo.operators.incremental import initial_state
+from haulgeo.operators.relational import add_missing_columns
 from haulgeo.plans.context import JobContext
-from haulgeo.sources.tables import CLEAN_NAME
+from haulgeo.sources.tables import CLEAN_NAME, RAW_TABS, read_exported_tab
+
+IMPORTED_COLUMNS = [
+    "Shipping_Warehouse", "Assigned_Customer_Warehouse", "Base_T_L_H_Nbr", "SO____T_R_", "Ship_Zip", "Deliver_Zip", "Customer", "custname",
+    "shipdate", "Zip", "Has_Stops_Over", "_Contract__Freight_", "_Freight_Amount_", "_Discrepancy_Amount_", "_Grand_Total_",
+    "T_L_H_Comments", "Posted", "Customer_PO_Number", "Carrier", "Shipment_", "State",
+]
+_IMPORTED_SCHEMA = StructType([*RAW_TABS["raw_data"], *[f for f in RAW_TABS["raw_zip_to_zip"] if f.name not in RAW_TABS["raw_data"].names]])
 
 
 def clean(ctx: JobContext, tab: str) -> CleanResult:
@@ -81,6 +92,31 @@ def geocode_drop_report(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def zip_padding_recovery(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Loads per side and state that the fact table loses because their ZIPs lost leading zeros, and their cost."""
+    ctx = JobContext(spark, source_dir)
+    padded = geocoding.loads_locations(
+        clean_table(ctx, "raw_zip_to_zip"), clean_table(ctx, "raw_accessorials"), ctx.input("zip_codes"), pad_zip=True
+    )
+    return geocoding.padding_recovery(fact_table(ctx), padded)
+
+
+def import_exported_tabs(spark: SparkSession, exports: dict[str, str]) -> DataFrame:
+    """One raw load table from CSV exports of the sheet tabs (tab name to path), without line breaks inside cells.
+
+    ``tab`` names each row's tab; columns that a tab lacks are NULL, and so is empty text.
+    """
+    whole = None
+    for tab, path in exports.items():
+        raw = read_exported_tab(spark, path, tab)
+        text = {f.name: F.nullif(strip_line_breaks(F.col(f.name)), F.lit("")) for f in raw.schema if f.dataType.simpleString() == "string"}
+        if "Posted" not in text:
+            text["Posted"] = F.upper(F.col("Posted").cast("string"))
+        rows = add_missing_columns(raw.withColumns(text), _IMPORTED_SCHEMA).select(F.lit(tab).alias("tab"), *IMPORTED_COLUMNS)
+        whole = rows if whole is None else whole.unionByName(rows)
+    return whole
+
+
 # ---- reference SQL (DuckDB dialect) for tests ---------------------------------------------
 
 def _money_sql(col: str) -> str:
@@ -148,6 +184,30 @@ WHERE c.state_code NOT IN ('HI', 'GU')
   AND z.consignee_id NOT IN (SELECT consignee_id FROM bad)
 """
 
+PADDED_LOADS_LOCATIONS_SQL = LOADS_LOCATIONS_SQL
+for _zip in ("z.shipper_zip", "z.consignee_zip"):
+    PADDED_LOADS_LOCATIONS_SQL = PADDED_LOADS_LOCATIONS_SQL.replace(
+        f"CAST({_zip} AS VARCHAR)", f"CASE WHEN {_zip} BETWEEN 0 AND 9999 THEN lpad(CAST({_zip} AS VARCHAR), 5, '0') ELSE CAST({_zip} AS VARCHAR) END"
+    )
+
+ZIP_PADDING_RECOVERY_SQL = f"""
+WITH plain AS ({LOADS_LOCATIONS_SQL}),
+padded AS ({PADDED_LOADS_LOCATIONS_SQL}),
+both_sets AS (
+  SELECT shipper_state, consignee_state, 1 AS a, 0 AS b, 0 AS n, 0.0 AS price FROM plain
+  UNION ALL
+  SELECT shipper_state, consignee_state, 0, 1, CASE WHEN fresh THEN 1 ELSE 0 END, CASE WHEN fresh THEN final_price ELSE 0 END
+  FROM (SELECT *, load_id NOT IN (SELECT load_id FROM plain) AS fresh FROM padded)
+), sides AS (
+  SELECT 'shipper' AS side, shipper_state AS state, a, b, n, price FROM both_sets
+  UNION ALL
+  SELECT 'consignee', consignee_state, a, b, n, price FROM both_sets
+)
+SELECT side, state, CAST(sum(a) AS BIGINT) AS loads, CAST(sum(b) AS BIGINT) AS padded_loads, CAST(sum(n) AS BIGINT) AS recovered,
+       CAST(sum(price) AS DOUBLE) AS recovered_final_price
+FROM sides GROUP BY side, state
+"""
+
 GEOCODE_DROP_REPORT_SQL = f"""
 WITH z AS ({CLEAN_ZIP_TO_ZIP_TAB_SQL}),
 a AS ({CLEAN_ACCESSORIALS_TAB_SQL}),
