@@ -2,16 +2,18 @@
 
 The model is an interpolated modified Kneser-Ney model (Chen and Goodman, 1999) over the
 bytes of lower-cased text. Its counts come from all trusted text, as grouped counts and
-joins of gram and context tables. Scoring by a join would shuffle every gram of every
-document, so the finished model goes to the executors instead, in hashed tables of fixed
-size that hold no more than ``SLOT_BITS`` allows however much text it was trained on.
+joins of gram and context tables, and every gram keeps its exact chance in tables that grow
+with the text. The most common grams also go to the executors, where they settle most of
+each document without a shuffle; the other grams of a document are joined to the tables.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulgeo.llm.staging import small_side, stage
@@ -19,13 +21,15 @@ from haulgeo.llm.words import split_groups, text_bytes
 from haulgeo.runtime import ship_package
 
 ORDER = 5
-#: For grams of 0 to ``ORDER`` bytes: the bits of a slot in the model's tables. Up to two bytes every gram has its own.
-SLOT_BITS = (0, 8, 16, 20, 22, 22)
+#: Bits of a slot in the table of common grams. Fewer slots leave more grams to the join; the scores stay the same.
+SLOT_BITS = 22
 #: A document's score starts from this many bytes at its language's mean, so short texts need more than a few odd words to fail.
 PRIOR_BYTES = 200
 #: Share of trusted documents of a language that the threshold lets pass.
 TRUSTED_SHARE = 0.99
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
+#: More than any gram, so that an empty slot matches none.
+_NO_GRAM = np.uint64((1 << 64) - 1)
 _PAD = b"\n" * (ORDER - 1)
 
 
@@ -42,13 +46,14 @@ def _grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return grams[real], sizes
 
 
-def _slots(grams: np.ndarray, size: int) -> np.ndarray:
-    """Slots for the last ``size`` bytes of ``grams``."""
-    own = grams & np.uint64((1 << 8 * size) - 1)
-    if SLOT_BITS[size] >= 8 * size:
-        return own
-    spread = own * _SPREAD
-    return (spread ^ spread >> np.uint64(32)) * _SPREAD >> np.uint64(64 - SLOT_BITS[size])
+def _slots(grams: np.ndarray, bits: int) -> np.ndarray:
+    spread = grams * _SPREAD
+    return (spread ^ spread >> np.uint64(32)) * _SPREAD >> np.uint64(64 - bits)
+
+
+def _last(size: int) -> Column:
+    """The last ``size`` bytes of ``gram``."""
+    return F.col("gram").bitwiseAND(F.lit((1 << 8 * size) - 1))
 
 
 def _count(batches):
@@ -59,8 +64,8 @@ def _count(batches):
             yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(counts)], names=["gram", "n"])
 
 
-def _interpolation(counts: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
-    """From counts of grams of ``size`` bytes: each gram's discounted share, and each context's weight for the next lower order."""
+def _interpolation(counts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """From counts of grams of one size: each gram's discounted share, and each context's weight for the next lower order."""
     kinds = counts.groupBy(F.least("n", F.lit(5)).alias("n")).count().collect()
     seen = {r["n"]: r["count"] for r in kinds}
     n1, n2, n3, n4 = (seen.get(i, 0) for i in range(1, 5))
@@ -71,57 +76,101 @@ def _interpolation(counts: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
     discount = F.when(F.col("n") == 1, discounts[0]).when(F.col("n") == 2, discounts[1]).otherwise(discounts[2])
     own = counts.withColumn("context", F.shiftrightunsigned("gram", 8)).withColumn("discount", discount)
     contexts = own.groupBy("context").agg(F.sum("n").alias("total"), F.sum("discount").alias("left"))
-    shares = own.join(contexts, "context").select("gram", ((F.col("n") - F.col("discount")) / F.col("total")).alias("value"))
-    return shares, contexts.select(F.col("context").alias("gram"), (F.col("left") / F.col("total")).alias("value"))
+    shares = own.join(contexts, "context").select("gram", "n", ((F.col("n") - F.col("discount")) / F.col("total")).alias("share"), (F.col("left") / F.col("total")).alias("weight"))
+    return shares, contexts.select("context", (F.col("left") / F.col("total")).alias("weight"))
 
 
-def _table(values: DataFrame, size: int, default: float) -> np.ndarray:
-    """``values`` (``gram, value``) by slot; grams that share a slot share the largest value."""
+@dataclass
+class ByteModel:
+    """By gram size: ``chances`` (``gram, n, chance``) of all grams seen, and ``weights`` (``context, weight``) of the next lower order."""
 
-    def slotted(batches):
-        for batch in batches:
-            slots = _slots(batch.column(0).to_numpy().view(np.uint64), size)
-            yield pa.RecordBatch.from_arrays([pa.array(slots.astype(np.int32)), pa.array(batch.column(1).to_numpy().astype(np.float32))], names=["slot", "value"])
+    chances: dict[int, DataFrame]
+    weights: dict[int, DataFrame]
 
-    rows = values.mapInArrow(slotted, "slot int, value float").groupBy("slot").agg(F.max("value").alias("value")).toArrow()
-    table = np.full(1 << SLOT_BITS[size], default, np.float32)
-    table[rows.column("slot").to_numpy()] = rows.column("value").to_numpy()
-    return table
+    def common(self, bits: int) -> tuple[np.ndarray, np.ndarray]:
+        """Grams and their surprise by slot; each slot holds the most common of its grams."""
 
+        def slotted(batches):
+            for batch in batches:
+                slots = _slots(batch.column(0).to_numpy().view(np.uint64), bits)
+                yield pa.RecordBatch.from_arrays([pa.array(slots.astype(np.int32)), *batch.columns], names=["slot", "gram", "n", "bits"])
 
-class ByteModel:
-    """Interpolated probabilities: ``shares[k]`` by gram of k bytes, ``weights[k]`` by its context."""
-
-    def __init__(self, shares: dict[int, np.ndarray], weights: dict[int, np.ndarray]):
-        self.shares, self.weights = shares, weights
-
-    def bits(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Bits of surprise and length in bytes of each text."""
-        grams, sizes = _grams(texts)
-        total = np.zeros(len(grams) + 1, np.float64)
-        for start in range(0, len(grams), 262_144):
-            part = grams[start:start + 262_144]
-            chance = np.full(len(part), 1 / 256, np.float32)
-            for size in range(1, ORDER + 1):
-                chance *= self.weights[size][_slots(part >> np.uint64(8), size - 1)]
-                chance += self.shares[size][_slots(part, size)]
-            total[start + 1:start + 1 + len(part)] = -np.log2(np.maximum(chance, np.float32(1e-9)))
-        np.cumsum(total, out=total)
-        ends = np.cumsum(sizes)
-        return total[ends] - total[ends - sizes], sizes
+        rows = self.chances[ORDER].select("gram", "n", _surprise("chance")).mapInArrow(slotted, "slot int, gram long, n long, bits double")
+        rows = rows.groupBy("slot").agg(F.max(F.struct("n", "gram", "bits")).alias("top")).select("slot", "top.gram", "top.bits").toArrow()
+        grams, surprise = np.full(1 << bits, _NO_GRAM, np.uint64), np.zeros(1 << bits, np.float64)
+        slots = rows.column("slot").to_numpy()
+        grams[slots], surprise[slots] = rows.column("gram").to_numpy().view(np.uint64), rows.column("bits").to_numpy()
+        return grams, surprise
+
+    def look_up(self, grams: DataFrame) -> DataFrame:
+        """``gram, bits`` for distinct grams, seen in the trusted text or not."""
+        rows = grams.select("gram", F.lit(1 / 256).alias("chance"))
+        for size in range(1, ORDER + 1):
+            seen = self.chances[size].select(F.col("gram").alias("of"), F.col("chance").alias("seen"))
+            rows = rows.join(small_side(seen), _last(size) == F.col("of"), "left").drop("of")
+            rows = rows.join(small_side(self.weights[size]), F.shiftrightunsigned(_last(size), 8) == F.col("context"), "left")
+            rows = rows.select("gram", F.coalesce("seen", F.coalesce("weight", F.lit(1.0)) * F.col("chance")).alias("chance"))
+        return rows.select("gram", _surprise("chance"))
+
+
+def _surprise(chance: str) -> Column:
+    return (-F.log2(F.greatest(F.col(chance), F.lit(1e-9)))).alias("bits")
 
 
 def train_model(trusted: DataFrame) -> ByteModel:
     """The model of all rows of ``trusted`` (``text``). Below the top order a gram counts once for each byte seen before it."""
     ship_package(trusted.sparkSession)
     counts = trusted.select(text_bytes("text")).mapInArrow(_count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    shares, weights = {}, {}
+    shares, weights, chances = {}, {}, {}
     for size in range(ORDER, 0, -1):
         counts = stage(counts, f"grams-{size}")
-        gram_values, context_values = _interpolation(counts, size)
-        shares[size], weights[size] = _table(gram_values, size, 0.0), _table(context_values, size - 1, 1.0)
-        counts = counts.groupBy(F.col("gram").bitwiseAND(F.lit((1 << 8 * (size - 1)) - 1)).alias("gram")).agg(F.count("*").alias("n"))
-    return ByteModel(shares, weights)
+        shares[size], contexts = _interpolation(counts)
+        weights[size] = stage(contexts, f"contexts-{size}")
+        counts = counts.groupBy(_last(size - 1).alias("gram")).agg(F.count("*").alias("n"))
+    for size in range(1, ORDER + 1):
+        rows, lower = shares[size], F.lit(1 / 256)
+        if size > 1:
+            rows = rows.join(chances[size - 1].select(F.col("gram").alias("of"), F.col("chance").alias("lower")), _last(size - 1) == F.col("of"))
+            lower = F.col("lower")
+        chances[size] = stage(rows.select("gram", "n", (F.col("share") + F.col("weight") * lower).alias("chance")), f"chances-{size}")
+    return ByteModel(chances, weights)
+
+
+def measure_surprise(docs: DataFrame, model: ByteModel, slot_bits: int = SLOT_BITS) -> DataFrame:
+    """``doc_id, lang, bits, size`` for every row of ``docs``: the text's surprise in bits and its length in bytes."""
+    common = docs.sparkSession.sparkContext.broadcast(model.common(slot_bits))
+
+    def score(batches):
+        known_grams, surprise = common.value
+        for batch in batches:
+            texts = batch.column("text").to_pylist()
+            for start, end in split_groups(texts, 4_000_000):
+                grams, sizes = _grams(texts[start:end])
+                total, known = np.zeros(len(grams) + 1, np.float64), np.empty(len(grams), bool)
+                for at in range(0, len(grams), 262_144):
+                    part = grams[at:at + 262_144]
+                    slots = _slots(part, slot_bits)
+                    known[at:at + len(part)] = same = known_grams[slots] == part
+                    total[at + 1:at + 1 + len(part)] = np.where(same, surprise[slots], 0.0)
+                np.cumsum(total, out=total)
+                ends = np.cumsum(sizes)
+                others = np.flatnonzero(~known)
+                # A gram has 40 bits, which leaves 24 for the text's number in this group.
+                pairs, times = np.unique(np.searchsorted(ends, others, "right").astype(np.uint64) << np.uint64(40) | grams[others], return_counts=True)
+                offsets = pa.array(np.searchsorted(pairs >> np.uint64(40), np.arange(len(sizes) + 1, dtype=np.uint64)).astype(np.int32))
+                others = pa.array((pairs & np.uint64((1 << 40) - 1)).view(np.int64))
+                part = batch.slice(start, end - start)
+                columns = [part.column("doc_id"), part.column("lang"), pa.array(total[ends] - total[ends - sizes]), pa.array(sizes), pa.ListArray.from_arrays(offsets, others), pa.ListArray.from_arrays(offsets, pa.array(times.astype(np.int64)))]
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "lang", "bits", "size", "others", "times"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    rows = docs.select("doc_id", F.col("lang").cast("string").alias("lang"), text_bytes("text").alias("text"))
+    rows = rows.mapInArrow(score, f"doc_id {kind}, lang string, bits double, size long, others array<long>, times array<long>")
+    rows = stage(rows.withColumn("row", F.monotonically_increasing_id()), "common-surprise")
+    others = rows.select("row", F.explode(F.arrays_zip("others", "times")).alias("x")).select("row", F.col("x.others").alias("gram"), F.col("x.times").alias("times"))
+    found = stage(model.look_up(stage(others.select("gram").distinct(), "other-grams")), "other-surprise")
+    more = others.join(small_side(found), "gram").groupBy("row").agg(F.sum(F.col("times") * F.col("bits")).alias("more"))
+    return rows.drop("others", "times").join(more, "row", "left").select("doc_id", "lang", (F.col("bits") + F.coalesce("more", F.lit(0.0))).alias("bits"), "size")
 
 
 def judge_quality(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
@@ -134,18 +183,8 @@ def judge_quality(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
     trusted text. Empty texts have no surprise and pass. Without any trusted text all pass.
     """
     trusted_ids = trusted_ids.filter("doc_id is not null").select("doc_id").distinct()
-    model = docs.sparkSession.sparkContext.broadcast(train_model(docs.join(small_side(trusted_ids), "doc_id", "left_semi")))
-
-    def score(batches):
-        for batch in batches:
-            texts = batch.column("text").to_pylist()
-            for start, end in split_groups(texts, 4_000_000):
-                bits, sizes = model.value.bits(texts[start:end])
-                part = batch.slice(start, end - start)
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("lang"), pa.array(bits), pa.array(sizes)], names=["doc_id", "lang", "bits", "size"])
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    scored = stage(docs.select("doc_id", F.col("lang").cast("string").alias("lang"), text_bytes("text").alias("text")).mapInArrow(score, f"doc_id {kind}, lang string, bits double, size long"), "surprise")
+    model = train_model(docs.join(small_side(trusted_ids), "doc_id", "left_semi"))
+    scored = stage(measure_surprise(docs, model), "surprise")
     trusted = scored.join(small_side(trusted_ids), "doc_id", "left_semi").filter("size > 0")
     means = trusted.groupBy("lang").agg((F.sum("bits") / F.sum("size")).alias("mean"))
     over_all = trusted.agg((F.sum("bits") / F.sum("size")).alias("mean_of_all"))
