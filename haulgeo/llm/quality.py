@@ -27,6 +27,8 @@ SLOT_BITS = 22
 PRIOR_BYTES = 200
 #: Share of trusted documents of a language that the threshold lets pass.
 TRUSTED_SHARE = 0.99
+#: A language's quantile counts as its number of trusted documents, the one over all languages as this many.
+PRIOR_DOCUMENTS = 100
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 #: More than any gram, so that an empty slot matches none.
 _NO_GRAM = np.uint64((1 << 64) - 1)
@@ -176,31 +178,40 @@ def measure_surprise(docs: DataFrame, model: ByteModel, slot_bits: int = SLOT_BI
 def judge_quality(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
     """``doc_id, lang, bits_per_byte, threshold, accepted`` for every row of ``docs`` (``doc_id``, ``text``, ``lang``).
 
-    The model learns from all documents named in ``trusted_ids`` (``doc_id``). The score is
-    the mean surprise in bits (the logarithm of the perplexity), drawn towards the language's
-    trusted mean for short texts. A document passes up to the ``TRUSTED_SHARE`` quantile of
-    its language's trusted scores; languages without trusted text take the one over all
-    trusted text. Empty texts have no surprise and pass. Without any trusted text all pass.
+    The documents named in ``trusted_ids`` (``doc_id``) train two models, one for each half of
+    all ids, and every document is scored by the model of the other half. So no document is
+    scored by a model that it trained, and trusted documents score like equally clean others.
+    The score is the mean surprise in bits (the logarithm of the perplexity), drawn towards the
+    language's trusted mean for short texts. A document passes up to its language's trusted mean
+    plus the ``TRUSTED_SHARE`` quantile of the trusted scores' distances from it, which is drawn
+    towards the one over all languages where trusted documents are few. Languages without
+    trusted text take the quantile of all trusted scores. Empty texts have no surprise and pass.
+    Without any trusted text all pass.
     """
-    trusted_ids = trusted_ids.filter("doc_id is not null").select("doc_id").distinct()
-    model = train_model(docs.join(small_side(trusted_ids), "doc_id", "left_semi"))
-    scored = stage(measure_surprise(docs, model), "surprise")
-    trusted = scored.join(small_side(trusted_ids), "doc_id", "left_semi").filter("size > 0")
-    means = trusted.groupBy("lang").agg((F.sum("bits") / F.sum("size")).alias("mean"))
-    over_all = trusted.agg((F.sum("bits") / F.sum("size")).alias("mean_of_all"))
+    trusted_ids = small_side(trusted_ids.filter("doc_id is not null").select("doc_id").distinct())
+    halves = [docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(2)) == i) for i in range(2)]
+    models = [train_model(half.join(trusted_ids, "doc_id", "left_semi")) for half in halves]
+    scored = stage(measure_surprise(halves[0], models[1]).unionAll(measure_surprise(halves[1], models[0])), "surprise")
+    trusted = scored.join(trusted_ids, "doc_id", "left_semi").filter("size > 0")
+    means = stage(trusted.groupBy(F.col("lang").alias("of")).agg((F.sum("bits") / F.sum("size")).alias("mean")), "language-means")
+    overall = trusted.agg(F.sum("bits") / F.sum("size")).first()[0]
 
     def with_score(rows: DataFrame) -> DataFrame:
-        rows = rows.join(small_side(means.withColumnRenamed("lang", "of")), F.col("lang").eqNullSafe(F.col("of")), "left").drop("of")
-        mean = F.coalesce("mean", F.lit(overall), F.lit(0.0))
-        return rows.withColumn("bits_per_byte", (F.col("bits") + PRIOR_BYTES * mean) / (F.col("size") + PRIOR_BYTES)).drop("mean")
+        rows = rows.join(small_side(means), F.col("lang").eqNullSafe(F.col("of")), "left").drop("of")
+        rows = rows.withColumn("mean", F.coalesce("mean", F.lit(overall), F.lit(0.0)))
+        return rows.withColumn("bits_per_byte", (F.col("bits") + PRIOR_BYTES * F.col("mean")) / (F.col("size") + PRIOR_BYTES))
+
+    def cut(score: Column) -> Column:
+        return F.percentile_approx(score, F.lit(TRUSTED_SHARE), F.lit(10_000))
 
-    means = stage(means, "language-means")
-    overall = over_all.first()[0]
-    cut = F.percentile_approx("bits_per_byte", F.lit(TRUSTED_SHARE), F.lit(10_000))
     ranked = stage(with_score(trusted), "trusted-scores")
-    cuts, last = stage(ranked.groupBy(F.col("lang").alias("of")).agg(cut.alias("cut")), "language-thresholds"), ranked.agg(cut).first()[0]
+    distance = F.col("bits_per_byte") - F.col("mean")
+    last, usual = ranked.agg(cut(F.col("bits_per_byte")), cut(distance)).first()
+    cuts = ranked.groupBy(F.col("lang").alias("of")).agg(cut(distance).alias("own"), F.count("*").alias("n"))
+    drawn = (F.col("n") * F.col("own") + PRIOR_DOCUMENTS * F.lit(usual).cast("double")) / (F.col("n") + PRIOR_DOCUMENTS)
+    cuts = stage(cuts.select("of", drawn.alias("cut")), "language-thresholds")
     judged = with_score(scored).join(small_side(cuts), F.col("lang").eqNullSafe(F.col("of")), "left")
-    threshold = F.coalesce("cut", F.lit(last).cast("double"), F.lit(float("inf")))
+    threshold = F.coalesce(F.col("mean") + F.col("cut"), F.lit(last).cast("double"), F.lit(float("inf")))
     return judged.select("doc_id", "lang", "bits_per_byte", threshold.alias("threshold"), ((F.col("size") == 0) | (F.col("bits_per_byte") <= threshold)).alias("accepted"))
 
 

@@ -65,3 +65,11 @@ def test_noise_is_rejected_and_held_out_text_kept(spark):
     assert kept.columns == docs.columns and kept.filter("doc_id is null").count() == 1
     assert judge_quality(docs.limit(0), trusted.limit(0)).count() == 0
     assert judge_quality(docs, trusted.limit(0)).filter(F.col("accepted")).count() == docs.count()
+
+
+def test_one_trusted_document_does_not_cost_a_language_its_others(spark):
+    rng = random.Random(5)
+    rows = [(i, made(rng, "de" if i >= 200 else "en", 150), "de" if i >= 200 else "en") for i in range(240)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    trusted = spark.createDataFrame([(i,) for i in [*range(150), 200]], "doc_id long")
+    assert judge_quality(docs, trusted).filter("accepted and lang = 'de'").count() >= 38
