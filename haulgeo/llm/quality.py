@@ -21,14 +21,20 @@ from haulgeo.llm.words import split_groups, text_bytes
 from haulgeo.runtime import ship_package
 
 ORDER = 5
-#: Bits of a slot in the table of common grams. Fewer slots leave more grams to the join; the scores stay the same.
-SLOT_BITS = 22
+#: Bits of a slot in the largest table of common grams. Fewer slots leave more grams to the join; the scores stay the same.
+SLOT_BITS = 20
 #: A document's score starts from this many bytes at its language's mean, so short texts need more than a few odd words to fail.
 PRIOR_BYTES = 200
 #: Share of trusted documents of a language that the threshold lets pass.
 TRUSTED_SHARE = 0.99
 #: A language's quantile counts as its number of trusted documents, the one over all languages as this many.
 PRIOR_DOCUMENTS = 100
+#: Documents from which on a language has a usual score of its own where trusted ones are few.
+LANGUAGE_DOCUMENTS = 10
+#: Bits per byte that scores of a language spread at least.
+LEAST_SPREAD = 0.005
+#: Marks the grams of the second of two models that are trained together; grams take the bits below it.
+_SECOND = 1 << 8 * ORDER
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 #: More than any gram, so that an empty slot matches none.
 _NO_GRAM = np.uint64((1 << 64) - 1)
@@ -54,29 +60,37 @@ def _slots(grams: np.ndarray, bits: int) -> np.ndarray:
 
 
 def _last(size: int) -> Column:
-    """The last ``size`` bytes of ``gram``."""
-    return F.col("gram").bitwiseAND(F.lit((1 << 8 * size) - 1))
+    """The last ``size`` bytes of ``gram``, and its model."""
+    return F.col("gram").bitwiseAND(F.lit(_SECOND | (1 << 8 * size) - 1))
+
+
+def _marked(grams: np.ndarray, sizes: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """``grams`` of texts of ``sizes`` bytes as those of the second model where ``second`` says so."""
+    return grams | np.repeat(second.astype(np.uint64) * np.uint64(_SECOND), sizes)
 
 
 def _count(batches):
     for batch in batches:
-        texts = batch.column(0).to_pylist()
+        texts, second = batch.column(0).to_pylist(), batch.column(1).to_numpy(zero_copy_only=False)
         for start, end in split_groups(texts, 8_000_000):
-            grams, counts = np.unique(_grams(texts[start:end])[0], return_counts=True)
+            grams, counts = np.unique(_marked(*_grams(texts[start:end]), second[start:end]), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(counts)], names=["gram", "n"])
 
 
 def _interpolation(counts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """From counts of grams of one size: each gram's discounted share, and each context's weight for the next lower order."""
-    kinds = counts.groupBy(F.least("n", F.lit(5)).alias("n")).count().collect()
-    seen = {r["n"]: r["count"] for r in kinds}
-    n1, n2, n3, n4 = (seen.get(i, 0) for i in range(1, 5))
-    base = n1 / (n1 + 2 * n2) if n1 and n2 else 0.5
-    # Few grams may leave a count of counts empty; its discount is then the plain one.
-    discounts = [i - (i + 1) * base * b / a if a and b else base for i, a, b in ((1, n1, n2), (2, n2, n3), (3, n3, n4))]
-    discounts = [min(max(d, 0.0), float(i)) for i, d in enumerate(discounts, 1)]
-    discount = F.when(F.col("n") == 1, discounts[0]).when(F.col("n") == 2, discounts[1]).otherwise(discounts[2])
-    own = counts.withColumn("context", F.shiftrightunsigned("gram", 8)).withColumn("discount", discount)
+    second = F.col("gram") >= _SECOND
+    seen = {(r["second"], r["n"]): r["count"] for r in counts.groupBy(second.alias("second"), F.least("n", F.lit(5)).alias("n")).count().collect()}
+
+    def discount(model: bool) -> Column:
+        n1, n2, n3, n4 = (seen.get((model, i), 0) for i in range(1, 5))
+        base = n1 / (n1 + 2 * n2) if n1 and n2 else 0.5
+        # Few grams may leave a count of counts empty; its discount is then the plain one.
+        discounts = [i - (i + 1) * base * b / a if a and b else base for i, a, b in ((1, n1, n2), (2, n2, n3), (3, n3, n4))]
+        discounts = [min(max(d, 0.0), float(i)) for i, d in enumerate(discounts, 1)]
+        return F.when(F.col("n") == 1, discounts[0]).when(F.col("n") == 2, discounts[1]).otherwise(discounts[2])
+
+    own = counts.withColumn("context", F.shiftrightunsigned("gram", 8)).withColumn("discount", F.when(second, discount(True)).otherwise(discount(False)))
     contexts = own.groupBy("context").agg(F.sum("n").alias("total"), F.sum("discount").alias("left"))
     shares = own.join(contexts, "context").select("gram", "n", ((F.col("n") - F.col("discount")) / F.col("total")).alias("share"), (F.col("left") / F.col("total")).alias("weight"))
     return shares, contexts.select("context", (F.col("left") / F.col("total")).alias("weight"))
@@ -84,7 +98,10 @@ def _interpolation(counts: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 @dataclass
 class ByteModel:
-    """By gram size: ``chances`` (``gram, n, chance``) of all grams seen, and ``weights`` (``context, weight``) of the next lower order."""
+    """By gram size: ``chances`` (``gram, n, chance``) of all grams seen, and ``weights`` (``context, weight``) of the next lower order.
+
+    It can hold two models, whose grams differ by a mark.
+    """
 
     chances: dict[int, DataFrame]
     weights: dict[int, DataFrame]
@@ -97,9 +114,9 @@ class ByteModel:
                 slots = _slots(batch.column(0).to_numpy().view(np.uint64), bits)
                 yield pa.RecordBatch.from_arrays([pa.array(slots.astype(np.int32)), *batch.columns], names=["slot", "gram", "n", "bits"])
 
-        rows = self.chances[ORDER].select("gram", "n", _surprise("chance")).mapInArrow(slotted, "slot int, gram long, n long, bits double")
+        rows = self.chances[ORDER].select("gram", "n", _surprise("chance")).mapInArrow(slotted, "slot int, gram long, n long, bits float")
         rows = rows.groupBy("slot").agg(F.max(F.struct("n", "gram", "bits")).alias("top")).select("slot", "top.gram", "top.bits").toArrow()
-        grams, surprise = np.full(1 << bits, _NO_GRAM, np.uint64), np.zeros(1 << bits, np.float64)
+        grams, surprise = np.full(1 << bits, _NO_GRAM, np.uint64), np.zeros(1 << bits, np.float32)
         slots = rows.column("slot").to_numpy()
         grams[slots], surprise[slots] = rows.column("gram").to_numpy().view(np.uint64), rows.column("bits").to_numpy()
         return grams, surprise
@@ -116,13 +133,16 @@ class ByteModel:
 
 
 def _surprise(chance: str) -> Column:
-    return (-F.log2(F.greatest(F.col(chance), F.lit(1e-9)))).alias("bits")
+    return (-F.log2(F.greatest(F.col(chance), F.lit(1e-9)))).cast("float").alias("bits")
+
 
+def train_model(trusted: DataFrame, second: Column | None = None) -> ByteModel:
+    """The model of all rows of ``trusted`` (``text``). Below the top order a gram counts once for each byte seen before it.
 
-def train_model(trusted: DataFrame) -> ByteModel:
-    """The model of all rows of ``trusted`` (``text``). Below the top order a gram counts once for each byte seen before it."""
+    With ``second``, rows for which it is true train a second model in the same run.
+    """
     ship_package(trusted.sparkSession)
-    counts = trusted.select(text_bytes("text")).mapInArrow(_count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    counts = trusted.select(text_bytes("text"), F.lit(False) if second is None else second).mapInArrow(_count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
     shares, weights, chances = {}, {}, {}
     for size in range(ORDER, 0, -1):
         counts = stage(counts, f"grams-{size}")
@@ -138,16 +158,22 @@ def train_model(trusted: DataFrame) -> ByteModel:
     return ByteModel(chances, weights)
 
 
-def measure_surprise(docs: DataFrame, model: ByteModel, slot_bits: int = SLOT_BITS) -> DataFrame:
-    """``doc_id, lang, bits, size`` for every row of ``docs``: the text's surprise in bits and its length in bytes."""
+def measure_surprise(docs: DataFrame, model: ByteModel, slot_bits: int = SLOT_BITS, second: Column | None = None) -> DataFrame:
+    """``doc_id, lang, second, bits, size`` for every row of ``docs``: the text's surprise in bits and its length in bytes.
+
+    Rows for which ``second`` is true are measured by the second model.
+    """
+    # Twice as many slots as grams keep most grams in the table.
+    slot_bits = min(slot_bits, model.chances[ORDER].count().bit_length() + 1)
     common = docs.sparkSession.sparkContext.broadcast(model.common(slot_bits))
 
     def score(batches):
         known_grams, surprise = common.value
         for batch in batches:
-            texts = batch.column("text").to_pylist()
+            texts, marks = batch.column("text").to_pylist(), batch.column("second").to_numpy(zero_copy_only=False)
             for start, end in split_groups(texts, 4_000_000):
                 grams, sizes = _grams(texts[start:end])
+                grams = _marked(grams, sizes, marks[start:end])
                 total, known = np.zeros(len(grams) + 1, np.float64), np.empty(len(grams), bool)
                 for at in range(0, len(grams), 262_144):
                     part = grams[at:at + 262_144]
@@ -157,22 +183,23 @@ def measure_surprise(docs: DataFrame, model: ByteModel, slot_bits: int = SLOT_BI
                 np.cumsum(total, out=total)
                 ends = np.cumsum(sizes)
                 others = np.flatnonzero(~known)
-                # A gram has 40 bits, which leaves 24 for the text's number in this group.
-                pairs, times = np.unique(np.searchsorted(ends, others, "right").astype(np.uint64) << np.uint64(40) | grams[others], return_counts=True)
-                offsets = pa.array(np.searchsorted(pairs >> np.uint64(40), np.arange(len(sizes) + 1, dtype=np.uint64)).astype(np.int32))
-                others = pa.array((pairs & np.uint64((1 << 40) - 1)).view(np.int64))
+                # A gram has 41 bits with its mark, which leaves 23 for the text's number in this group.
+                pairs, times = np.unique(np.searchsorted(ends, others, "right").astype(np.uint64) << np.uint64(41) | grams[others], return_counts=True)
+                offsets = pa.array(np.searchsorted(pairs >> np.uint64(41), np.arange(len(sizes) + 1, dtype=np.uint64)).astype(np.int32))
+                others = pa.array((pairs & np.uint64((1 << 41) - 1)).view(np.int64))
                 part = batch.slice(start, end - start)
-                columns = [part.column("doc_id"), part.column("lang"), pa.array(total[ends] - total[ends - sizes]), pa.array(sizes), pa.ListArray.from_arrays(offsets, others), pa.ListArray.from_arrays(offsets, pa.array(times.astype(np.int64)))]
-                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "lang", "bits", "size", "others", "times"])
+                columns = [part.column("doc_id"), part.column("lang"), part.column("second"), pa.array(total[ends] - total[ends - sizes]), pa.array(sizes), pa.ListArray.from_arrays(offsets, others), pa.ListArray.from_arrays(offsets, pa.array(times.astype(np.int64)))]
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "lang", "second", "bits", "size", "others", "times"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    rows = docs.select("doc_id", F.col("lang").cast("string").alias("lang"), text_bytes("text").alias("text"))
-    rows = rows.mapInArrow(score, f"doc_id {kind}, lang string, bits double, size long, others array<long>, times array<long>")
+    rows = docs.select("doc_id", F.col("lang").cast("string").alias("lang"), text_bytes("text").alias("text"), (F.lit(False) if second is None else second).alias("second"))
+    rows = rows.mapInArrow(score, f"doc_id {kind}, lang string, second boolean, bits double, size long, others array<long>, times array<long>")
     rows = stage(rows.withColumn("row", F.monotonically_increasing_id()), "common-surprise")
+    common.destroy()
     others = rows.select("row", F.explode(F.arrays_zip("others", "times")).alias("x")).select("row", F.col("x.others").alias("gram"), F.col("x.times").alias("times"))
     found = stage(model.look_up(stage(others.select("gram").distinct(), "other-grams")), "other-surprise")
     more = others.join(small_side(found), "gram").groupBy("row").agg(F.sum(F.col("times") * F.col("bits")).alias("more"))
-    return rows.drop("others", "times").join(more, "row", "left").select("doc_id", "lang", (F.col("bits") + F.coalesce("more", F.lit(0.0))).alias("bits"), "size")
+    return rows.drop("others", "times").join(more, "row", "left").select("doc_id", "lang", "second", (F.col("bits") + F.coalesce("more", F.lit(0.0))).alias("bits"), "size")
 
 
 def judge_quality(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
@@ -182,37 +209,49 @@ def judge_quality(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
     all ids, and every document is scored by the model of the other half. So no document is
     scored by a model that it trained, and trusted documents score like equally clean others.
     The score is the mean surprise in bits (the logarithm of the perplexity), drawn towards the
-    language's trusted mean for short texts. A document passes up to its language's trusted mean
-    plus the ``TRUSTED_SHARE`` quantile of the trusted scores' distances from it, which is drawn
-    towards the one over all languages where trusted documents are few. Languages without
-    trusted text take the quantile of all trusted scores. Empty texts have no surprise and pass.
-    Without any trusted text all pass.
+    usual score for short texts. What is usual depends on the language and the model: it is the
+    trusted documents' mean, drawn towards the median of all documents where trusted ones are few;
+    languages with few documents at all take the mean of all trusted ones. Distances from the
+    usual score are measured in the spread of the language's less surprising half. A document
+    passes up to the ``TRUSTED_SHARE`` quantile of the trusted documents' distances, which is
+    drawn towards the one over all languages where trusted documents are few.
+    Empty texts have no surprise and pass. Without any trusted text all pass.
     """
     trusted_ids = small_side(trusted_ids.filter("doc_id is not null").select("doc_id").distinct())
-    halves = [docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(2)) == i) for i in range(2)]
-    models = [train_model(half.join(trusted_ids, "doc_id", "left_semi")) for half in halves]
-    scored = stage(measure_surprise(halves[0], models[1]).unionAll(measure_surprise(halves[1], models[0])), "surprise")
+    half = F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 1
+    model = train_model(docs.join(trusted_ids, "doc_id", "left_semi"), half)
+    scored = stage(measure_surprise(docs, model, second=~half), "surprise")
     trusted = scored.join(trusted_ids, "doc_id", "left_semi").filter("size > 0")
-    means = stage(trusted.groupBy(F.col("lang").alias("of")).agg((F.sum("bits") / F.sum("size")).alias("mean")), "language-means")
-    overall = trusted.agg(F.sum("bits") / F.sum("size")).first()[0]
+    per_byte = F.col("bits") / F.col("size")
+    low_and_middle = F.percentile_approx(per_byte, F.array(F.lit(0.1), F.lit(0.5)), F.lit(10_000))
+    overall, (low, middle) = trusted.agg(F.sum("bits") / F.sum("size"), F.coalesce(low_and_middle, F.array(F.lit(0.0), F.lit(0.0)))).first()
+    if overall is None:
+        return scored.select("doc_id", "lang", (F.col("bits") / F.greatest("size", F.lit(1))).alias("bits_per_byte"), F.lit(float("inf")).alias("threshold"), F.lit(True).alias("accepted"))
+    own = [F.coalesce("lang", F.lit("")).alias("of_lang"), F.col("second").alias("of_second")]
+    all_scores = scored.filter("size > 0").groupBy(*own).agg(F.count("*").alias("n_all"), low_and_middle.alias("scores"))
+    means = trusted.groupBy(*own).agg(F.count("*").alias("n"), (F.sum("bits") / F.sum("size")).alias("mean"))
+    few = F.col("n_all") < LANGUAGE_DOCUMENTS
+    usual = F.when(few, overall).otherwise(F.col("scores")[1])
+    spread = F.greatest(F.when(few, middle - low).otherwise(F.col("scores")[1] - F.col("scores")[0]), F.lit(LEAST_SPREAD))
+    drawn = (F.coalesce(F.col("n") * F.col("mean"), F.lit(0.0)) + PRIOR_DOCUMENTS * usual) / (F.coalesce("n", F.lit(0)) + PRIOR_DOCUMENTS)
+    usual = stage(all_scores.join(means, ["of_lang", "of_second"], "left").select("of_lang", "of_second", drawn.alias("usual"), spread.alias("spread")), "usual-scores")
 
     def with_score(rows: DataFrame) -> DataFrame:
-        rows = rows.join(small_side(means), F.col("lang").eqNullSafe(F.col("of")), "left").drop("of")
-        rows = rows.withColumn("mean", F.coalesce("mean", F.lit(overall), F.lit(0.0)))
-        return rows.withColumn("bits_per_byte", (F.col("bits") + PRIOR_BYTES * F.col("mean")) / (F.col("size") + PRIOR_BYTES))
-
-    def cut(score: Column) -> Column:
-        return F.percentile_approx(score, F.lit(TRUSTED_SHARE), F.lit(10_000))
-
+        rows = rows.join(small_side(usual), (F.coalesce("lang", F.lit("")) == F.col("of_lang")) & (F.col("second") == F.col("of_second")), "left").drop("of_second")
+        # Languages that only have empty texts have no usual score, and need none.
+        rows = rows.withColumns({"usual": F.coalesce("usual", F.lit(overall)), "spread": F.coalesce("spread", F.lit(LEAST_SPREAD))})
+        # Rounded, so that the order in which grams are added up decides no verdict.
+        score = (F.col("bits") + PRIOR_BYTES * F.col("usual")) / (F.col("size") + PRIOR_BYTES)
+        return rows.withColumn("bits_per_byte", F.round(score, 6)).withColumn("distance", F.round((score - F.col("usual")) / F.col("spread"), 6))
+
+    cut = F.percentile_approx("distance", F.lit(TRUSTED_SHARE), F.lit(10_000))
     ranked = stage(with_score(trusted), "trusted-scores")
-    distance = F.col("bits_per_byte") - F.col("mean")
-    last, usual = ranked.agg(cut(F.col("bits_per_byte")), cut(distance)).first()
-    cuts = ranked.groupBy(F.col("lang").alias("of")).agg(cut(distance).alias("own"), F.count("*").alias("n"))
-    drawn = (F.col("n") * F.col("own") + PRIOR_DOCUMENTS * F.lit(usual).cast("double")) / (F.col("n") + PRIOR_DOCUMENTS)
-    cuts = stage(cuts.select("of", drawn.alias("cut")), "language-thresholds")
-    judged = with_score(scored).join(small_side(cuts), F.col("lang").eqNullSafe(F.col("of")), "left")
-    threshold = F.coalesce(F.col("mean") + F.col("cut"), F.lit(last).cast("double"), F.lit(float("inf")))
-    return judged.select("doc_id", "lang", "bits_per_byte", threshold.alias("threshold"), ((F.col("size") == 0) | (F.col("bits_per_byte") <= threshold)).alias("accepted"))
+    common_cut = ranked.agg(cut).first()[0]
+    cuts = ranked.groupBy(F.col("of_lang").alias("cut_lang")).agg(cut.alias("own"), F.count("*").alias("n"))
+    cuts = stage(cuts.select("cut_lang", ((F.col("n") * F.col("own") + PRIOR_DOCUMENTS * F.lit(common_cut)) / (F.col("n") + PRIOR_DOCUMENTS)).alias("cut")), "language-thresholds")
+    judged = with_score(scored).join(small_side(cuts), F.col("of_lang") == F.col("cut_lang"), "left")
+    limit = F.coalesce("cut", F.lit(common_cut))
+    return judged.select("doc_id", "lang", "bits_per_byte", (F.col("usual") + limit * F.col("spread")).alias("threshold"), ((F.col("size") == 0) | (F.col("distance") <= limit)).alias("accepted"))
 
 
 def keep_accepted(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
