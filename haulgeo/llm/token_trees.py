@@ -10,11 +10,12 @@ from __future__ import annotations
 import re
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulgeo.llm.token_encoder import text_encoder, tokenizer_json
-from haulgeo.llm.words import split_groups
+from haulgeo.llm.words import size_groups, split_groups
 from haulgeo.runtime import ship_package
 
 #: Characters after which a piece ends at the next safe place.
@@ -135,20 +136,22 @@ def edit_token_trees(trees: DataFrame, tokenizer: str | None = None) -> DataFram
     def update(batches):
         encoder = text_encoder(content.value)
         for batch in batches:
-            done, stale = [], []
-            for row in batch.to_pylist():
-                tree = TokenTree(row["chars"], row["tokens"])
-                edits = [(e["start"] or 0, e["stop"] or 0, e["text"] or "") for e in row["edits"] or () if e]
-                text, starts = edit_text(row["text"], tree, edits)
-                done.append((text, tree, len(stale)))
-                stale += [(tree, piece, text[at:at + tree.chars[tree.size + piece]]) for piece, at in starts.items()]
-            for (tree, piece, _), count in zip(stale, encoder.counts([x[2] for x in stale])):
-                tree.set(tree.tokens, piece, count)
-            bounds = [x[2] for x in done] + [len(stale)]
-            encoded = [sum(len(x[2]) for x in stale[a:b]) for a, b in zip(bounds, bounds[1:])]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([x[0] for x in done], pa.string()), pa.array([x[1].chars for x in done], _SUMS), pa.array([x[1].tokens for x in done], _SUMS), pa.array(encoded, pa.int64())],
-                names=["doc_id", "text", "chars", "tokens", "encoded_chars"],
-            )
+            sizes = pc.binary_length(batch.column("text")).to_pylist()
+            for part in (batch.slice(a, b - a) for a, b in size_groups(sizes)):
+                done, stale = [], []
+                for row in part.to_pylist():
+                    tree = TokenTree(row["chars"], row["tokens"])
+                    edits = [(e["start"] or 0, e["stop"] or 0, e["text"] or "") for e in row["edits"] or () if e]
+                    text, starts = edit_text(row["text"], tree, edits)
+                    done.append((text, tree, len(stale)))
+                    stale += [(tree, piece, text[at:at + tree.chars[tree.size + piece]]) for piece, at in starts.items()]
+                for (tree, piece, _), count in zip(stale, encoder.counts([x[2] for x in stale])):
+                    tree.set(tree.tokens, piece, count)
+                bounds = [x[2] for x in done] + [len(stale)]
+                encoded = [sum(len(x[2]) for x in stale[a:b]) for a, b in zip(bounds, bounds[1:])]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), pa.array([x[0] for x in done], pa.string()), pa.array([x[1].chars for x in done], _SUMS), pa.array([x[1].tokens for x in done], _SUMS), pa.array(encoded, pa.int64())],
+                    names=["doc_id", "text", "chars", "tokens", "encoded_chars"],
+                )
 
     return trees.select("doc_id", "text", "chars", "tokens", "edits").mapInArrow(update, _trees(trees) + ", encoded_chars long")

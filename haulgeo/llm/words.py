@@ -22,16 +22,21 @@ def text_bytes(text: str | Column) -> Column:
     return F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")).cast("binary")
 
 
+def size_groups(sizes: list[int], max_size: int = 4_000_000) -> Iterator[tuple[int, int]]:
+    """Ranges of consecutive items of about ``max_size`` together; a larger item is a range of its own."""
+    start = total = 0
+    for i, size in enumerate(sizes):
+        if total and total + size > max_size:
+            yield start, i
+            start, total = i, 0
+        total += size
+    if start < len(sizes):
+        yield start, len(sizes)
+
+
 def split_groups(texts: list[bytes], max_bytes: int = 4_000_000) -> Iterator[tuple[int, int]]:
     """Ranges of consecutive texts of about ``max_bytes`` together; a longer text is a range of its own."""
-    start = size = 0
-    for i, text in enumerate(texts):
-        if size and size + len(text) > max_bytes:
-            yield start, i
-            start, size = i, 0
-        size += len(text)
-    if start < len(texts):
-        yield start, len(texts)
+    return size_groups([len(t) for t in texts], max_bytes)
 
 
 def word_hashes(words: list[bytes]) -> np.ndarray:
