@@ -115,18 +115,18 @@ def test_relational_routes_agree_with_local_dijkstra(spark, network):
         assert abs(rel[k] - local[k]) < 1e-9
 
 
-def test_large_corridors_keep_their_steps(spark, network, monkeypatch):
-    from haulgeo.operators import routing
+def test_steps_lead_from_end_to_end(spark, network):
+    from haulgeo.operators import road_areas
     from haulgeo.plans import roads
     from haulgeo.plans.context import JobContext
 
     sf, edges, _lanes = network
     ends = {e[0]: ({e[1], e[2]}, e[3]) for e in edges}
     want = {r["route"]: r["cost"] for r in roads.route_results(JobContext(spark, sf)).collect()}
-    monkeypatch.setattr(routing, "MAX_LOCAL_EDGES", 0)
     ctx = JobContext(spark, sf)
     sides = {r["route"]: (r["src"], r["dst"]) for r in roads.lane_routes(ctx).collect()}
-    got = {r["route"]: r for r in roads.route_results(ctx).collect()}
+    # Three lanes a task, so that most areas are dealt to several tasks.
+    got = {r["route"]: r for r in road_areas.corridor_routes(roads.lane_routes(ctx), roads.edges(ctx), lanes_per_task=3).collect()}
     assert got.keys() == want.keys() and want
     for route, row in got.items():
         at = sides[route][0]
