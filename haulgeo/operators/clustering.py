@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from haulgeo.functions.sphere import chord_of_distance
 from haulgeo.operators.components import components_with_isolated
 from haulgeo.operators.spatial import unit_vector_cols
+from haulgeo.runtime import cut_lineage
 
 # Linking radius (m) per side of the load.
 SIDE_EPS_M = {"shipper": 100_000.0, "consignee": 75_000.0}
@@ -92,7 +93,7 @@ def point_clusters(points: DataFrame, eps_m: float) -> DataFrame:
 
 def cluster_labels(loads: DataFrame, geom: str, eps_m: float) -> tuple[DataFrame, DataFrame]:
     """(per-load ``load_id, cluster_num``, per-point ``pt, vertex, loads, px, py, pz, cluster_num``)."""
-    pts = distinct_points(loads, geom).persist()
+    pts = cut_lineage(distinct_points(loads, geom))
     comps = point_clusters(pts, eps_m)
     labelled_pts = pts.join(comps, "vertex").withColumnRenamed("component", "cluster_num")
     per_load = (
@@ -104,17 +105,22 @@ def cluster_labels(loads: DataFrame, geom: str, eps_m: float) -> tuple[DataFrame
     return per_load, labelled_pts
 
 
+def cluster_centres(labelled_points: DataFrame) -> DataFrame:
+    """``cluster_num, points, sx, sy, sz``: each cluster's number of distinct points and the sum of their unit vectors."""
+    return labelled_points.groupBy("cluster_num").agg(
+        F.count(F.lit(1)).alias("points"), F.sum("px").alias("sx"), F.sum("py").alias("sy"), F.sum("pz").alias("sz")
+    )
+
+
 def cluster_centroids(per_load: DataFrame, labelled_points: DataFrame) -> DataFrame:
     """Per cluster: sorted member load ids, distinct point count and the centroid of its distinct points.
 
     The centroid is the normalised sum of the unit vectors of distinct points, so a point
-    counts once however many loads share it.
+    counts once however many loads share it. The member ids are one array per cluster; jobs
+    that only need the centroids use ``cluster_centres``.
     """
     members = per_load.groupBy("cluster_num").agg(F.sort_array(F.collect_list("load_id")).alias("rowids"))
-    cent = labelled_points.groupBy("cluster_num").agg(
-        F.count(F.lit(1)).alias("points"), F.sum("px").alias("sx"), F.sum("py").alias("sy"), F.sum("pz").alias("sz")
-    )
-    return members.join(cent, "cluster_num").select(
+    return members.join(cluster_centres(labelled_points), "cluster_num").select(
         "cluster_num", "rowids", "points",
         F.degrees(F.atan2("sy", "sx")).alias("lon"),
         F.degrees(F.atan2(F.col("sz"), F.sqrt(F.col("sx") ** 2 + F.col("sy") ** 2))).alias("lat"),

@@ -62,6 +62,21 @@ def month_of(c: Column) -> Column:
     return F.trunc(c, "month")
 
 
+def price_index(loads: DataFrame, area: Sequence[str]) -> DataFrame:
+    """Per month and ``area`` (an id and its name): loads, mean final price, and 100 times its ratio to the month's mean over all loads.
+
+    Loads without a ship date count nowhere. Only the monthly sums of each area are shuffled.
+    """
+    priced = loads.filter(F.col("shipped_date").isNotNull()).groupBy(month_of(F.col("shipped_date")).alias("month"), area[0]).agg(
+        F.first(area[1]).alias(area[1]), F.count(F.lit(1)).alias("loads"), F.sum("final_price").alias("total"), F.count("final_price").alias("priced")
+    )
+    months = priced.groupBy("month").agg(F.try_divide(F.sum("total"), F.sum("priced")).alias("all_areas_price"))
+    mean = F.try_divide(F.col("total"), F.col("priced"))
+    return priced.join(months, "month").select(
+        "month", *area, "loads", mean.alias("avg_final_price"), "all_areas_price", F.try_divide(100 * mean, F.col("all_areas_price")).alias("price_index")
+    )
+
+
 def monthly_distinct_estimates(loads: DataFrame, rsd: float = 0.004) -> DataFrame:
     """Per month: exact load count and HyperLogLog++ estimates of active consignees and carriers."""
     return (

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -78,6 +79,30 @@ def update_where(df: DataFrame, condition: Column, assignments: Mapping[str, Col
     return df.withColumns({c: F.when(condition, v).otherwise(F.col(c)) for c, v in assignments.items()})
 
 
+def join_on_values(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner join on ``keys`` in which NULL is a value of its own; the columns are those of ``left`` and the rest of ``right``."""
+    right = right.withColumnsRenamed({k: f"__right_{k}" for k in keys})
+    same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"__right_{k}")) for k in keys])
+    return left.join(right, same).drop(*[f"__right_{k}" for k in keys])
+
+
+def merge_by_priority(tables: Mapping[str, DataFrame], key: str) -> DataFrame:
+    """One row per non-NULL ``key`` found in any of ``tables``, whose keys are unique; earlier tables win.
+
+    ``source`` names the first table that holds the key. Every other column takes the first
+    non-NULL value among the tables that have it, in their order.
+    """
+    merged, columns = None, {}
+    for name, table in tables.items():
+        own = {c: f"{name}.{c}" for c in table.columns if c != key}
+        for column, renamed in own.items():
+            columns.setdefault(column, []).append(F.col(f"`{renamed}`"))
+        rows = table.filter(F.col(key).isNotNull()).withColumnsRenamed(own).withColumn(f"{name}.", F.lit(name))
+        merged = rows if merged is None else merged.join(rows, key, "full")
+    source = F.coalesce(*[F.col(f"`{name}.`") for name in tables])
+    return merged.select(key, source.alias("source"), *[F.coalesce(*values).alias(column) for column, values in columns.items()])
+
+
 def update_from(
     target: DataFrame,
     source: DataFrame,

@@ -14,7 +14,7 @@ from haulgeo.functions.text import strip_line_breaks
 from haulgeo.operators import geocoding
 from haulgeo.operators.cleaning import CleanResult, clean_tab
 from haulgeo.operators.incremental import initial_state
-from haulgeo.operators.relational import add_missing_columns
+from haulgeo.operators.relational import add_missing_columns, merge_by_priority
 from haulgeo.plans.context import JobContext
 from haulgeo.sources.tables import CLEAN_NAME, RAW_TABS, read_exported_tab
 
@@ -101,6 +101,21 @@ def zip_padding_recovery(spark: SparkSession, source_dir: str) -> DataFrame:
     return geocoding.padding_recovery(fact_table(ctx), padded)
 
 
+MERGED_COLUMNS = [
+    "load_id", "source", "shipper_wh", "assigned_cust_wh", "base_tlh", "soid_trid", "consignee_id", "consignee_name", "shipped_date", "shipper_zip", "consignee_zip",
+    "zip", "has_stops_over", "contract_price", "freight_price", "discrepancy_amount", "final_price", "was_posted", "cust_po", "carrier", "state",
+]
+
+
+def merge_load_tabs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One complete load table: the zip-to-zip tab, its gaps filled from the accessorials and then the data tab."""
+    ctx = JobContext(spark, source_dir)
+    tables = {CLEAN_NAME[tab]: clean_table(ctx, tab) for tab in ("raw_zip_to_zip", "raw_accessorials", "raw_data")}
+    posted = F.lower(F.col("was_posted").cast("string"))
+    tables = {name: t.withColumn("was_posted", F.when(posted.isin("true", "false"), posted == "true")) for name, t in tables.items()}
+    return merge_by_priority(tables, "load_id").select(*MERGED_COLUMNS)
+
+
 def import_exported_tabs(spark: SparkSession, exports: dict[str, str]) -> DataFrame:
     """One raw load table from CSV exports of the sheet tabs (tab name to path), without line breaks inside cells.
 
@@ -229,3 +244,23 @@ SELECT load_id, consignee_id,
 FROM flags
 WHERE NOT (has_acc AND s_ok AND c_state IS NOT NULL AND c_state NOT IN ('HI', 'GU') AND consistent)
 """
+
+
+def _merge_sql() -> str:
+    tabs = {"zip_to_zip": CLEAN_ZIP_TO_ZIP_TAB_SQL, "accessorials": CLEAN_ACCESSORIALS_TAB_SQL, "data": CLEAN_DATA_TAB_SQL}
+    zips, sheet_only = ("shipper_zip", "consignee_zip"), ("shipper_wh", "assigned_cust_wh", "base_tlh", "soid_trid", "zip")
+
+    def merged(column: str) -> str:
+        held = [t for t in tabs if not (column in zips and t != "zip_to_zip" or column in sheet_only and t == "zip_to_zip")]
+        flag = "CASE lower(CAST({0}.was_posted AS VARCHAR)) WHEN 'true' THEN true WHEN 'false' THEN false END"
+        values = [flag.format(t) if column == "was_posted" else f"{t}.{column}" for t in held]
+        return f"coalesce({', '.join(values)}) AS {column}"
+
+    ctes = ", ".join(f"{t} AS ({sql})" for t, sql in tabs.items())
+    ids = " UNION ".join(f"SELECT load_id FROM {t} WHERE load_id IS NOT NULL" for t in tabs)
+    source = "CASE " + " ".join(f"WHEN {t}.load_id IS NOT NULL THEN '{t}'" for t in tabs) + " END AS source"
+    joins = " ".join(f"LEFT JOIN {t} ON {t}.load_id = ids.load_id" for t in tabs)
+    return f"WITH {ctes}, ids AS ({ids}) SELECT ids.load_id, {source}, {', '.join(map(merged, MERGED_COLUMNS[2:]))} FROM ids {joins}"
+
+
+MERGE_LOAD_TABS_SQL = _merge_sql()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from haulgeo.operators import clustering, voronoi
 from haulgeo.operators.kpis import mean_prices_rounded, volume_and_price
 from haulgeo.operators.spatial import point_in_polygon_join, prepare_polygons
-from haulgeo.operators.territories import assign_territories
+from haulgeo.operators.territories import assign_territories, partition_overlap
 from haulgeo.plans.context import JobContext
 from haulgeo.plans.loads import fact_table
 from haulgeo.runtime import cut_lineage
@@ -80,15 +80,16 @@ def cluster_eps_sweep(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---- territory cells ------------------------------------------------------------------------
 
-def side_cells(ctx: JobContext, side: str) -> DataFrame:
+def side_cells(ctx: JobContext, side: str, eps_m: float | None = None) -> DataFrame:
     """Kept cells of one side: ``cluster_num, area, vor_geom`` (seeds inside the study area)."""
+    eps = eps_m or clustering.SIDE_EPS_M[side]
 
     def build():
-        cents = side_centroids(ctx, side)
-        cells = voronoi.voronoi_cells(cents.select("cluster_num", "sx", "sy", "sz"), ctx.input("aoi"))
+        centres = clustering.cluster_centres(side_clusters(ctx, side, eps)[1])
+        cells = voronoi.voronoi_cells(centres.select("cluster_num", "sx", "sy", "sz"), ctx.input("aoi"))
         return cells.filter("seed_in_aoi").select("cluster_num", "area", "vor_geom")
 
-    return ctx.persisted(f"cells:{side}", build)
+    return ctx.persisted(f"cells:{side}:{eps}", build)
 
 
 def cells_with_members(ctx: JobContext, side: str) -> DataFrame:
@@ -100,8 +101,9 @@ def cells_with_members(ctx: JobContext, side: str) -> DataFrame:
     return side_cells(ctx, side).join(members, "cluster_num").select("cluster_num", "rowids", "area", "vor_geom")
 
 
-def prepared_cells(ctx: JobContext, side: str) -> DataFrame:
-    return ctx.persisted(f"prepared_cells:{side}", lambda: prepare_polygons(side_cells(ctx, side), "cluster_num", "vor_geom"))
+def prepared_cells(ctx: JobContext, side: str, eps_m: float | None = None) -> DataFrame:
+    eps = eps_m or clustering.SIDE_EPS_M[side]
+    return ctx.persisted(f"prepared_cells:{side}:{eps}", lambda: prepare_polygons(side_cells(ctx, side, eps), "cluster_num", "vor_geom"))
 
 
 def territory_loads(ctx: JobContext) -> DataFrame:
@@ -155,6 +157,25 @@ def consignee_territory_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     return ctx.store.write(territory_kpis(ctx, "consignee"), "dbscan_consignee")
 
 
+# The two radii (m) whose territories are compared, by the columns' ending.
+COMPARED_EPS_M = {"75km": 75_000.0, "100km": 100_000.0}
+
+
+def territory_stability(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many loads each load's territory keeps when the linking radius changes, for both ends of the loads."""
+    ctx = JobContext(spark, source_dir)
+    sides = []
+    for side in ("shipper", "consignee"):
+        loads = fact_table(ctx).select("load_id", f"{side}_geom")
+        for name, eps in COMPARED_EPS_M.items():
+            loads = assign_territories(loads, prepared_cells(ctx, side, eps), side).withColumnRenamed(f"{side}_cid", f"cid_{name}")
+        sides.append(partition_overlap(loads, "cid_75km", "cid_100km").select(
+            F.lit(side).alias("side"), "load_id", "cid_75km", "cid_100km", F.col("first_size").alias("loads_75km"), F.col("second_size").alias("loads_100km"),
+            F.col("shared").alias("shared_loads"), "stability",
+        ))
+    return sides[0].unionByName(sides[1])
+
+
 def territory_load_density(spark: SparkSession, source_dir: str) -> DataFrame:
     """Loads per 1,000 km² of every shipper and consignee territory cell."""
     ctx = JobContext(spark, source_dir)
