@@ -1,9 +1,10 @@
 """Planar polygon kernels for the gnomonic plane, where great-circle edges are straight.
 
-Clipping is Sutherland-Hodgman against one half-plane at a time (Sutherland and
+``clip_ring`` is Sutherland-Hodgman against one half-plane at a time (Sutherland and
 Hodgman, 1974). A concave ring clipped by a convex region keeps its exact area; where
 the result falls apart into pieces they stay joined by zero-width bridges along the
-clipping line, which change neither area nor even-odd containment.
+clipping line, which change neither area nor even-odd containment. ``clip_polygon``
+is for results that are kept as shapes: it gives each piece a ring of its own.
 """
 
 from __future__ import annotations
@@ -43,6 +44,57 @@ def clip_ring_all(ring: np.ndarray, planes: np.ndarray) -> np.ndarray:
     return ring
 
 
+def clip_polygon(rings: list[np.ndarray], a: float, b: float, k: float) -> list[np.ndarray]:
+    """Part of a polygon where ``a*x + b*y + k >= 0``, as rings without bridges.
+
+    ``rings`` are open, with the inside on their left: shells counter-clockwise, holes
+    clockwise; so are the results. The boundary leaves the kept side and comes back in turns
+    along the clipping line, so the i-th exit along it is joined to the i-th entry. This also
+    opens holes that the line cuts.
+    """
+    kept, chains = [], []
+    for ring in rings:
+        vals = ring @ (a, b) + k
+        inside = vals >= 0
+        if inside.all():
+            kept.append(ring)
+        if inside.all() or not inside.any():
+            continue
+        n, nxt = len(ring), np.roll(inside, -1)
+        cuts = np.flatnonzero(inside != nxt)
+        after = (cuts + 1) % n
+        share = vals[cuts] / (vals[cuts] - vals[after])
+        points = ring[cuts] + share[:, None] * (ring[after] - ring[cuts])
+        for i in np.flatnonzero(nxt[cuts]):
+            j = (i + 1) % len(cuts)
+            length = (cuts[j] - cuts[i]) % n
+            chains.append(np.concatenate([points[i:i + 1], ring[(cuts[i] + 1 + np.arange(length)) % n], points[j:j + 1]]))
+    if not chains:
+        return kept
+    along = np.array([[c[0] @ (b, -a), c[-1] @ (b, -a)] for c in chains])
+    following = np.empty(len(chains), int)
+    following[np.argsort(along[:, 1], kind="stable")] = np.argsort(along[:, 0], kind="stable")
+    left = set(range(len(chains)))
+    while left:
+        at, pieces = min(left), []
+        while at in left:
+            left.remove(at)
+            pieces.append(chains[at])
+            at = following[at]
+        ring = np.concatenate(pieces)
+        ring = ring[np.any(ring != np.roll(ring, 1, axis=0), axis=1)]
+        if len(ring) >= 3 and signed_area(ring) != 0:
+            kept.append(ring)
+    return kept
+
+
+def clip_polygon_convex(rings: list[np.ndarray], clip: np.ndarray) -> list[np.ndarray]:
+    """``clip_polygon`` against every side of the convex counter-clockwise polygon ``clip``."""
+    for a, b, k in _sides(clip):
+        rings = clip_polygon(rings, a, b, k)
+    return rings
+
+
 def signed_area(ring: np.ndarray) -> float:
     if len(ring) < 3:
         return 0.0
@@ -71,14 +123,16 @@ def point_in_rings(x: float, y: float, rings: list[np.ndarray], tol: float = 1e-
     return inside
 
 
+def _sides(clip: np.ndarray) -> np.ndarray:
+    """Half-planes ``(a, b, k)`` whose intersection is the convex counter-clockwise polygon ``clip``."""
+    step = np.roll(clip, -1, axis=0) - clip
+    a, b = -step[:, 1], step[:, 0]
+    return np.stack([a, b, -(a * clip[:, 0] + b * clip[:, 1])], axis=1)
+
+
 def convex_intersection(ring: np.ndarray, clip: np.ndarray) -> np.ndarray:
     """Intersection of ``ring`` with the convex counter-clockwise polygon ``clip``."""
-    planes = []
-    for i in range(len(clip)):
-        p, q = clip[i], clip[(i + 1) % len(clip)]
-        a, b = -(q[1] - p[1]), (q[0] - p[0])
-        planes.append((a, b, -(a * p[0] + b * p[1])))
-    return clip_ring_all(ring, np.array(planes))
+    return clip_ring_all(ring, _sides(clip))
 
 
 def fan_triangles(ring: np.ndarray) -> list[tuple[np.ndarray, float]]:

@@ -46,11 +46,10 @@ CELL_SCHEMA = T.StructType([
 
 
 class StudyArea:
-    """The study area in its own gnomonic frame: rings as plane coordinates, shells flagged."""
+    """The study area in its own gnomonic frame, rings as plane coordinates."""
 
     def __init__(self, geoms: list):
-        rings_xyz, shells, parts = [], [], []
-        part_no = 0
+        rings_xyz, shells = [], []
         for geom in geoms:
             for part in geom or []:
                 for i, ring in enumerate(part or []):
@@ -58,8 +57,6 @@ class StudyArea:
                     if len(xyz) >= 3:
                         rings_xyz.append(xyz)
                         shells.append(i == 0)
-                        parts.append(part_no)
-                part_no += 1
         n = sum(len(r) for r in rings_xyz)
         if n == 0:
             raise ValueError("the study area has no rings")
@@ -71,9 +68,8 @@ class StudyArea:
             if np.any(r @ self.center <= 0):
                 raise ValueError("the study area must lie within the hemisphere around its mean vertex")
         self.rings = [sphere.gnomonic(r, self.center, self.e1, self.e2) for r in rings_xyz]
-        self.shells = shells
-        self.parts = parts
-        self.orient = [1.0 if sphere.ring_signed_area(r, self.center) >= 0 else -1.0 for r in rings_xyz]
+        # The inside on the left of every ring, whatever the source's orientation.
+        self.oriented = [r if (plane.signed_area(r) > 0) == shell else r[::-1] for r, shell in zip(self.rings, shells)]
         allxy = np.concatenate(self.rings)
         lo, hi = allxy.min(axis=0), allxy.max(axis=0)
         pad = 0.01 * float(np.max(hi - lo)) + 1e-9
@@ -110,33 +106,29 @@ def seed_cell(study: StudyArea, seed: np.ndarray, neighbours: np.ndarray) -> dic
     order = np.argsort(-(neighbours @ seed)) if len(neighbours) else np.array([], dtype=int)
     planes = np.array([study.bisector(seed, neighbours[i]) for i in order]) if len(order) else np.zeros((0, 3))
     cell = plane.clip_ring_all(study.frame, planes)
-    clipped = []
-    area = 0.0
-    for ring, shell, part, orient in zip(study.rings, study.shells, study.parts, study.orient):
-        piece = plane.convex_intersection(ring, cell) if len(cell) >= 3 else ring[:0]
-        if len(piece) >= 3:
-            a = orient * _ring_area_sr(study, piece)
-            area += a if shell else -a
-            clipped.append((piece, shell, part))
+    rings = plane.clip_polygon_convex(study.oriented, cell) if len(cell) >= 3 else []
+    # Holes run the other way round, so their areas are negative.
+    area = sum(_ring_area_sr(study, ring) for ring in rings)
     far = 0.0
-    for piece, _shell, _part in clipped:
-        xyz = sphere.inverse_gnomonic(piece, study.center, study.e1, study.e2)
+    for ring in rings:
+        xyz = sphere.inverse_gnomonic(ring, study.center, study.e1, study.e2)
         far = max(far, float(np.max(np.arccos(np.clip(xyz @ seed, -1.0, 1.0)))))
     need = 2.0 * math.sin(min(math.pi, 2.0 * far) / 2.0)
-    return {"seed_in_aoi": True, "rings": clipped, "area": area * sphere.EARTH_RADIUS_M ** 2, "need_chord": need}
+    return {"seed_in_aoi": True, "rings": rings, "area": area * sphere.EARTH_RADIUS_M ** 2, "need_chord": need}
 
 
 def _geom(study: StudyArea, rings: list) -> list:
-    parts: dict[int, list] = {}
-    for piece, shell, part in rings:
-        xyz = sphere.inverse_gnomonic(piece, study.center, study.e1, study.e2)
-        lon, lat = sphere.to_lonlat(xyz)
-        ring = [{"lon": float(a), "lat": float(b)} for a, b in zip(lon, lat)]
-        parts.setdefault(part, []).append((not shell, ring))
+    """Parts of a shell and the holes inside it, as longitudes and latitudes."""
+    parts = [[ring] for ring in rings if plane.signed_area(ring) > 0]
+    for hole in (ring for ring in rings if plane.signed_area(ring) < 0):
+        holders = [part for part in parts if any(plane.point_in_rings(float(x), float(y), part[:1]) for x, y in hole)]
+        min(holders or parts, key=lambda part: plane.signed_area(part[0])).append(hole)
     out = []
-    for part in sorted(parts):
-        rings_sorted = [r for _hole, r in sorted(parts[part], key=lambda t: t[0])]
-        out.append(rings_sorted)
+    for part in parts:
+        out.append([])
+        for ring in part:
+            lon, lat = sphere.to_lonlat(sphere.inverse_gnomonic(ring, study.center, study.e1, study.e2))
+            out[-1].append([{"lon": float(a), "lat": float(b)} for a, b in zip(lon, lat)])
     return out
 
 

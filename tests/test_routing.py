@@ -99,20 +99,70 @@ def test_lane_distances_match_brute_force(spark, network):
         assert abs(got[k] - want[k]) < 0.005 + 1e-9
 
 
-def test_relational_routes_agree_with_local_dijkstra(spark, network):
-    from haulgeo.operators import routing
+def _whole_network(edges):
+    adj = {}
+    for _eid, a, b, km, _line in edges:
+        adj.setdefault(a, []).append((b, km))
+        adj.setdefault(b, []).append((a, km))
+    return adj
+
+
+@pytest.mark.parametrize("tile", [0.2, 3.0])
+def test_network_distances_match_dijkstra(spark, network, tile):
+    from haulgeo.operators.road_network import network_distances
     from haulgeo.plans import roads
     from haulgeo.plans.context import JobContext
 
-    sf, _edges, _lanes = network
-    ctx = JobContext(spark, sf)
-    local = {r["route"]: r["cost"] for r in roads.route_results(ctx).collect()}
-    routes = roads.lane_routes(ctx)
-    corridor = routing.corridor_join(routes, roads.edges(ctx)).select("route", "source", "target", "km")
-    rel = {r["route"]: r["cost"] for r in routing.relational_routes(routes.select("route", "src", "dst"), corridor, per_route_edges=True).collect()}
-    assert rel.keys() == local.keys()
-    for k in local:
-        assert abs(rel[k] - local[k]) < 1e-9
+    sf, edges, _lanes = network
+    adj = _whole_network(edges)
+    starts, ends = sorted(adj)[::40], [*sorted(adj)[::7], -1]
+    want = {(s, t): d for s in starts for t in ends if t in adj and (d := _dijkstra(adj, s, t)) is not None}
+    tables = [spark.createDataFrame([(v,) for v in vs + vs[:1]], "vertex long") for vs in (starts, ends)]
+    got = {(r["source"], r["target"]): r["km"] for r in network_distances(*tables, roads.edges(JobContext(spark, sf)), tile).collect()}
+    assert got.keys() == want.keys()
+    assert all(abs(got[k] - want[k]) < 1e-6 for k in want)
+
+
+def test_nearest_warehouses_match_dijkstra(spark, data_dir):
+    from haulgeo.plans import roads
+    from haulgeo.plans.context import JobContext
+    from haulgeo.plans.loads import fact_table
+
+    # The smallest network holds no warehouse.
+    sf = os.path.join(data_dir, "sf0.01")
+    edges = duck(sf).execute("select id, source, target, km, geom_way from road_edges").fetchall()
+    adj, corners = _whole_network(edges), np.array([[q["lon"], q["lat"]] for e in edges for q in e[4]])
+    low, high = corners.min(axis=0) - 0.1, corners.max(axis=0) + 0.1
+
+    def snap(lon, lat):
+        return _snap({"lon": lon, "lat": lat}, edges) if np.all((low <= (lon, lat)) & ((lon, lat) <= high)) else None
+
+    loads = [(r["consignee_id"], r["shipper_id"], r["shipper_geom"], r["consignee_geom"]) for r in fact_table(JobContext(spark, sf)).collect()]
+    points = {}
+    for _c, w, p, _q in loads:
+        if p is not None:
+            points[w] = min(points.get(w, (p["lon"], p["lat"])), (p["lon"], p["lat"]))
+    warehouses = {w: v for w, (lon, lat) in points.items() if (v := snap(lon, lat)) is not None}
+    want, km = {}, {}
+    for consignee, warehouse, _p, q in loads:
+        if consignee not in km:
+            at = snap(q["lon"], q["lat"]) if q else None
+            found = {w: 0.0 if v == at else _dijkstra(adj, v, at) for w, v in warehouses.items()} if at is not None else {}
+            km[consignee] = {w: round(d + 1e-12, 2) for w, d in found.items() if d is not None}
+            near = min(((d, w) for w, d in km[consignee].items()), default=(None, None))
+            want[consignee] = [0, near[1], near[0], 0, 0.0]
+        row = want[consignee]
+        row[0] += 1
+        if warehouse in km[consignee]:
+            row[3] += 1
+            row[4] += km[consignee][warehouse] - row[2]
+    got = {r["consignee_id"]: r for r in roads.consignee_nearest_warehouse(spark, sf).collect()}
+    assert got.keys() == want.keys() and any(r[1] for r in want.values())
+    for consignee, (n, nearest_id, nearest_km, routed, extra) in want.items():
+        row = got[consignee]
+        assert (row["loads"], row["nearest_id"], row["routed_loads"]) == (n, nearest_id, routed)
+        assert (row["nearest_km"] is None) == (nearest_km is None) and abs(float(row["nearest_km"] or 0) - (nearest_km or 0)) < 0.006
+        assert row["extra_km"] >= 0 and abs(float(row["extra_km"]) - extra) < 0.011 * n
 
 
 def test_steps_lead_from_end_to_end(spark, network):
