@@ -79,11 +79,11 @@ def update_where(df: DataFrame, condition: Column, assignments: Mapping[str, Col
     return df.withColumns({c: F.when(condition, v).otherwise(F.col(c)) for c, v in assignments.items()})
 
 
-def join_on_values(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Inner join on ``keys`` in which NULL is a value of its own; the columns are those of ``left`` and the rest of ``right``."""
+def join_on_values(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys``, inner or left, in which NULL is a value of its own; the columns are those of ``left`` and the rest of ``right``."""
     right = right.withColumnsRenamed({k: f"__right_{k}" for k in keys})
     same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"__right_{k}")) for k in keys])
-    return left.join(right, same).drop(*[f"__right_{k}" for k in keys])
+    return left.join(right, same, how).drop(*[f"__right_{k}" for k in keys])
 
 
 def merge_by_priority(tables: Mapping[str, DataFrame], key: str) -> DataFrame:
