@@ -94,30 +94,38 @@ def _plan(keyed: DataFrame) -> DataFrame:
     )
 
 
+def _taken(docs: DataFrame, weight: Column | None = None, seed: int = 7) -> DataFrame:
+    """``docs``, none of whose columns starts with ``mix_``, with the columns that ``mix_sources`` adds."""
+    keyed = _keyed(docs, weight, seed)
+    plan = small_side(_plan(keyed))
+    key, cut = F.col("mix_key"), F.col("mix_cut_key")
+    in_bin = F.coalesce((key > cut) | ((key == cut) & F.coalesce(F.col("doc_id") <= F.col("mix_cut_id"), F.col("doc_id").isNull())), F.lit(False))
+    extra = F.when(F.col("mix_bin") == F.col("mix_end_bin"), in_bin).otherwise(F.coalesce(F.col("mix_bin") < F.col("mix_end_bin"), F.lit(False)))
+    return keyed.join(plan, F.col("source").eqNullSafe(F.col("mix_of"))).select(
+        *docs.columns, "mix_size", "mix_source_size", "mix_target", (F.col("mix_epochs") + extra.cast("long")).alias("mix_copies")
+    )
+
+
 def mix_sources(docs: DataFrame, weight: Column | None = None, seed: int = 7) -> DataFrame:
     """``docs`` (``doc_id``, ``text``, ``source`` and any others) with how often each row is taken.
 
-    Adds ``mix_size`` (words), ``mix_source_size``, ``mix_target`` and ``mix_copies``.
+    Adds ``mix_size`` (words), ``mix_source_size``, ``mix_target`` and ``mix_copies``; given
+    columns whose names start with ``mix_`` are left out.
     Documents are taken whole, so a source misses its target by about half a document at
     most. ``weight`` is a quality weight above 0 (``letter_share`` by default; null or not
     positive counts as the smallest weight). Texts stay where they are: only ids, sizes and
     keys are grouped, and each source's end point is sent back to the rows. Empty texts
     count 0 words; equal rows are taken alike; an empty table gives an empty result.
     """
-    keyed = _keyed(docs, weight, seed)
-    plan = small_side(_plan(keyed))
-    key, cut = F.col("mix_key"), F.col("mix_cut_key")
-    in_bin = F.coalesce((key > cut) | ((key == cut) & F.coalesce(F.col("doc_id") <= F.col("mix_cut_id"), F.col("doc_id").isNull())), F.lit(False))
-    extra = F.when(F.col("mix_bin") == F.col("mix_end_bin"), in_bin).otherwise(F.coalesce(F.col("mix_bin") < F.col("mix_end_bin"), F.lit(False)))
-    return keyed.join(plan, F.col("source").eqNullSafe(F.col("mix_of"))).select(
-        *docs.columns, "mix_size", "mix_source_size", "mix_target", (F.col("mix_epochs") + extra.cast("long")).alias("mix_copies")
-    )
+    return _taken(docs.drop(*[c for c in docs.columns if c.lower().startswith("mix_")]), weight, seed)
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """``docs`` as the mix takes them: each row repeated as often as it is taken, columns unchanged."""
-    mixed = mix_sources(docs).filter("mix_copies > 0")
-    return mixed.withColumn("mix_copy", F.explode(F.sequence(F.lit(1), F.col("mix_copies").cast("int")))).select(*docs.columns)
+    """``docs`` as the mix takes them: each row repeated as often as it is taken, all columns unchanged."""
+    names = {c: f"given_{i}" if c.lower().startswith(("mix_", "given_")) else c for i, c in enumerate(docs.columns)}
+    taken = _taken(docs.toDF(*names.values())).filter("mix_copies > 0")
+    repeated = taken.withColumn("mix_copy", F.explode(F.sequence(F.lit(1), F.col("mix_copies").cast("int"))))
+    return repeated.select(*[F.col(name).alias(c) for c, name in names.items()])
 
 
 def mix_documents(spark: SparkSession, source_dir: str) -> DataFrame:

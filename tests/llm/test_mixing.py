@@ -53,3 +53,12 @@ def test_taken_words_come_near_the_targets(spark):
 
 def test_empty_table(spark):
     assert mixed_documents(spark.createDataFrame([], "doc_id long, text string, source string")).count() == 0
+
+
+def test_given_columns_keep_their_names_and_values(spark):
+    docs = spark.createDataFrame([(i, "one two", "a", f"s{i}", i, f"g{i}") for i in range(20)], "doc_id long, text string, source string, mix_size string, MIX_key long, given_3 string")
+    mixed = mixed_documents(docs)
+    assert mixed.schema == docs.schema
+    assert set(map(tuple, mixed.collect())) == set(map(tuple, docs.collect()))
+    added = ["mix_size", "mix_source_size", "mix_target", "mix_copies"]
+    assert mix_sources(docs).columns == ["doc_id", "text", "source", "given_3", *added]
