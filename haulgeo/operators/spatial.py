@@ -16,7 +16,7 @@ the polygon table, distributed by polygon.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -207,12 +207,15 @@ def point_in_polygon_join(points: DataFrame, prepared: DataFrame, lon: str = "lo
 
 
 def within_distance_join(
-    points: DataFrame, prepared: DataFrame, metres: float, lon: str = "lon", lat: str = "lat", tile_deg: float = 1.0
+    points: DataFrame, prepared: DataFrame, metres: float, lon: str = "lon", lat: str = "lat", tile_deg: float = 1.0, same: Sequence[str] = ()
 ) -> DataFrame:
-    """Pairs of point rows and prepared polygons within ``metres`` (0 inside), with ``distance_m``."""
+    """Pairs of point rows and prepared polygons within ``metres`` (0 inside), with ``distance_m``.
+
+    Columns named in ``same`` must be equal on both sides; they are compared before any distance.
+    """
     pts = _points_with_tiles(points.filter(F.col(lon).isNotNull() & F.col(lat).isNotNull()), lon, lat, tile_deg)
     polys = _polygon_tiles(prepared, metres, tile_deg)
-    joined = pts.join(polys, "__tile").filter(
+    joined = pts.join(polys, ["__tile", *same]).filter(
         (F.col(lon) >= F.col("b_lon_min")) & (F.col(lon) <= F.col("b_lon_max"))
         & (F.col(lat) >= F.col("b_lat_min")) & (F.col(lat) <= F.col("b_lat_max"))
     )
