@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from haulgeo.operators.relational import drop_repeated_keys
+
 
 def lane_rate_metrics(df: DataFrame) -> DataFrame:
     """Profit, rates per mile and margin per lane price quote.
@@ -118,3 +120,20 @@ def weighted_average(pairs: DataFrame, key: str, area: str, prices: Sequence[str
         aggs.append(F.round(F.try_divide(F.sum(F.when(F.col(p).isNotNull(), w * F.col(p))), F.nullif(total, F.lit(0.0))), 2).alias(p))
     out = pairs.groupBy(key).agg(*aggs)
     return out.withColumns({p: F.coalesce(F.col(p), F.when(F.col("loads").isNotNull(), F.lit(0.0))) for p in prices})
+
+
+def lane_profits(loads: DataFrame, quotes: DataFrame, lane: Sequence[str]) -> DataFrame:
+    """Per ``lane``: loads, loads with a quote, loads quoted at a loss, total profit and margin.
+
+    A quote counts if it is complete and the only one of its load. The margin is profit over
+    customer prices, NULL when those add up to 0; profit is NULL without any quote.
+    """
+    profit = F.col("customer_price") + F.col("fuel_surcharge") - F.col("carrier_price")
+    single = drop_repeated_keys(quotes.select("load_id", "customer_price", profit.alias("profit")), "load_id").filter("profit is not null")
+    total, charged = F.sum("profit"), F.sum("customer_price")
+    return loads.join(single, "load_id", "left").groupBy(*lane).agg(
+        F.count("*").alias("loads"), F.count("profit").alias("quoted_loads"),
+        # The margin keeps rounding from turning a quote that breaks even into a loss.
+        F.count_if(F.col("profit") < -0.000001).alias("loss_loads"),
+        total.alias("profit"), (total / F.nullif(charged, F.lit(0.0))).alias("margin_pct"),
+    )

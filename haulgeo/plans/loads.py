@@ -15,7 +15,9 @@ from haulgeo.operators import geocoding
 from haulgeo.operators.cleaning import CleanResult, clean_tab
 from haulgeo.operators.incremental import initial_state
 from haulgeo.operators.relational import add_missing_columns, merge_by_priority
+from haulgeo.operators.runs import runs_in_order
 from haulgeo.plans.context import JobContext
+from haulgeo.runtime import cut_lineage
 from haulgeo.sources.tables import CLEAN_NAME, RAW_TABS, read_exported_tab
 
 IMPORTED_COLUMNS = [
@@ -84,6 +86,22 @@ def inconsistent_consignees(spark: SparkSession, source_dir: str) -> DataFrame:
     return geocoding.find_inconsistent_entities(clean_table(ctx, "raw_zip_to_zip"), "consignee_id", "consignee_zip")
 
 
+def consignee_zip_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each consignee's stays at a delivery ZIP in order of time, and whether it moved for good each time.
+
+    A consignee that returns to an earlier ZIP has bad ZIP data rather than a new address.
+    """
+    columns = ["consignee_id", "consignee_zip", "shipped_date", "load_id"]
+    loads = clean_table(JobContext(spark, source_dir), "raw_zip_to_zip").select(*columns).dropna()
+    stays = cut_lineage(runs_in_order(loads, "consignee_id", ["shipped_date", "load_id"], "consignee_zip"))
+    zips = stays.groupBy("group", "value").agg(F.count("*").alias("stays"))
+    moves = zips.groupBy("group").agg(((F.count("*") > 1) & (F.max("stays") == 1)).alias("moved"))
+    return stays.join(moves, "group").select(
+        F.col("group").alias("consignee_id"), F.col("run").alias("stay"), F.col("value").alias("consignee_zip"),
+        F.col("first").alias("first_shipped"), F.col("last").alias("last_shipped"), F.col("rows").alias("loads"), "moved",
+    )
+
+
 def geocode_drop_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every clean load missing from the fact table, with the first rule that drops it."""
     ctx = JobContext(spark, source_dir)
@@ -183,6 +201,23 @@ SELECT consignee_id, count(DISTINCT consignee_zip) AS zips, count(*) AS loads
 FROM z GROUP BY consignee_id HAVING count(DISTINCT consignee_zip) > 1
 """
 
+CONSIGNEE_ZIP_HISTORY_SQL = f"""
+WITH z AS (
+  SELECT consignee_id, consignee_zip, shipped_date, load_id FROM ({CLEAN_ZIP_TO_ZIP_TAB_SQL})
+  WHERE consignee_id IS NOT NULL AND consignee_zip IS NOT NULL AND shipped_date IS NOT NULL AND load_id IS NOT NULL),
+marked AS (
+  SELECT *, coalesce(consignee_zip <> lag(consignee_zip) OVER w, true)::int AS starts
+  FROM z WINDOW w AS (PARTITION BY consignee_id ORDER BY shipped_date, load_id)),
+numbered AS (SELECT *, sum(starts) OVER (PARTITION BY consignee_id ORDER BY shipped_date, load_id)::bigint AS stay FROM marked),
+stays AS (
+  SELECT consignee_id, stay, any_value(consignee_zip) AS consignee_zip, min(shipped_date) AS first_shipped,
+         max(shipped_date) AS last_shipped, count(*) AS loads
+  FROM numbered GROUP BY consignee_id, stay)
+SELECT *, count(*) OVER (PARTITION BY consignee_id) > 1
+          AND consignee_id NOT IN (SELECT consignee_id FROM stays GROUP BY consignee_id, consignee_zip HAVING count(*) > 1) AS moved
+FROM stays
+"""
+
 LOADS_LOCATIONS_SQL = f"""
 WITH z AS ({CLEAN_ZIP_TO_ZIP_TAB_SQL}),
 a AS ({CLEAN_ACCESSORIALS_TAB_SQL}),

@@ -14,6 +14,7 @@ CASES = [
     ("clean_accessorials_tab", loads.clean_accessorials_tab, loads.CLEAN_ACCESSORIALS_TAB_SQL),
     ("clean_zip_to_zip_tab", loads.clean_zip_to_zip_tab, loads.CLEAN_ZIP_TO_ZIP_TAB_SQL),
     ("inconsistent_consignees", loads.inconsistent_consignees, loads.INCONSISTENT_CONSIGNEES_SQL),
+    ("consignee_zip_history", loads.consignee_zip_history, loads.CONSIGNEE_ZIP_HISTORY_SQL),
     ("loads_locations", loads.loads_locations, loads.LOADS_LOCATIONS_SQL),
     ("zip_padding_recovery", loads.zip_padding_recovery, loads.ZIP_PADDING_RECOVERY_SQL),
     ("geocode_drop_report", loads.geocode_drop_report, loads.GEOCODE_DROP_REPORT_SQL),
