@@ -61,3 +61,15 @@ def test_recent_loads_are_predicted_better_than_by_the_median_price(spark, data_
     middle = statistics.median(r["final_price"] for r in earlier.collect())
     plain = statistics.median(abs(r["final_price"] - middle) for r in predicted)
     assert statistics.median(abs(r["final_price"] - r["predicted_price"]) for r in predicted) <= 0.8 * plain
+
+
+def test_billed_prices_of_predicted_loads_are_not_used(spark):
+    from haulgeo.operators.price_model import predict_prices
+
+    earlier = spark.createDataFrame(made_loads(400, 5), SCHEMA)
+    loads = made_loads(60, 6)
+    first, second = (
+        sorted((r["load_id"], r["predicted_price"]) for r in predict_prices(spark.createDataFrame(rows, SCHEMA), earlier, min_loads=20).collect())
+        for rows in (loads, [(*r[:5], r[5] * 1000) for r in loads])
+    )
+    assert first == second
