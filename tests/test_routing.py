@@ -231,3 +231,22 @@ def test_lane_routing_status_accounts_for_every_lane(spark, data_dir):
     with_points = snapped.filter(F.col("shipper_geom").isNotNull() & F.col("consignee_geom").isNotNull())
     assert status.get("shipper_unsnapped", 0) == with_points.filter(F.col("shipper_vid").isNull()).count()
     assert status.get("missing_point", 0) == lanes.count() - with_points.count()
+
+
+@pytest.mark.parametrize("per_task", [1_000_000, 40])
+def test_corridor_sizes_match_brute_force(spark, per_task):
+    from haulgeo.operators.routing import corridor_sizes
+
+    rng = np.random.default_rng(4)
+    # Whole tenths, so that many boxes only touch.
+    spots = rng.integers(0, 40, (300, 4)) / 10
+    edges = [(i, None if i % 50 == 7 else float(i), [(a, b), (min(a + c / 4, 4.0), d)]) for i, (a, b, c, d) in enumerate(spots.tolist())]
+    lanes = [(i, (a, b), (c, d)) for i, (a, b, c, d) in enumerate((rng.integers(0, 60, (150, 4)) / 10).tolist())]
+    point = "struct<lon: double, lat: double>"
+    roads = spark.createDataFrame(edges, f"id long, km double, geom_way array<{point}>")
+    got = corridor_sizes(spark.createDataFrame(lanes, f"id long, shipper_geom {point}, consignee_geom {point}"), roads, lanes_per_task=per_task, edges_per_task=per_task)
+    got = {r["id"]: (r["edges"], round(r["corridor_km"], 6)) for r in got.collect()}
+    for i, (a, b), (c, d) in lanes:
+        x0, x1, y0, y1 = min(a, c) - 0.1, max(a, c) + 0.1, min(b, d) - 0.1, max(b, d) + 0.1
+        met = [km for _, km, line in edges if min(p[0] for p in line) <= x1 and max(p[0] for p in line) >= x0 and min(p[1] for p in line) <= y1 and max(p[1] for p in line) >= y0]
+        assert got[i] == (len(met), sum(km or 0 for km in met))
