@@ -250,3 +250,17 @@ def test_corridor_sizes_match_brute_force(spark, per_task):
         x0, x1, y0, y1 = min(a, c) - 0.1, max(a, c) + 0.1, min(b, d) - 0.1, max(b, d) + 0.1
         met = [km for _, km, line in edges if min(p[0] for p in line) <= x1 and max(p[0] for p in line) >= x0 and min(p[1] for p in line) <= y1 and max(p[1] for p in line) >= y0]
         assert got[i] == (len(met), sum(km or 0 for km in met))
+
+
+def test_long_roads_take_few_rounds(spark, monkeypatch):
+    from haulgeo.operators import road_network
+
+    made, cut = [], road_network.cut_lineage
+    monkeypatch.setattr(road_network, "cut_lineage", lambda df: made.append(1) or cut(df))
+    point = "struct<lon: double, lat: double>"
+    road = [(i, i, i + 1, 1.5, [(i / 2, 0.5), (i / 2 + 0.5, 0.5)]) for i in range(60)]
+    edges = spark.createDataFrame(road, f"id long, source long, target long, km double, geom_way array<{point}>")
+    ends = [spark.createDataFrame([(v,)], "vertex long") for v in (0, 60)]
+    (row,) = road_network.network_distances(*ends, edges).collect()
+    assert (row["source"], row["target"], row["km"]) == (0, 60, 90.0)
+    assert len(made) < 25
