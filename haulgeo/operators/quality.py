@@ -16,10 +16,14 @@ from haulgeo.functions.text import (
     parse_load_id,
     strip_line_breaks,
 )
+from haulgeo.runtime import cut_lineage
 from haulgeo.sources.tables import RAW_TABS
 
 MONEY_COLUMNS = ("_Contract__Freight_", "_Freight_Amount_", "_Discrepancy_Amount_", "_Grand_Total_")
 
+# Most repeated load ids sent to every task; some 100 MB.
+MOST_SENT_IDS = 2_000_000
+
 # Checks of validate_raw_tabs, in report order.
 CHECKS = (
     "null_load_id",
@@ -68,15 +72,20 @@ def check_conditions(raw: DataFrame, tab: str) -> dict[str, Column]:
     }
 
 
-def with_copies(raw: DataFrame) -> DataFrame:
-    """Adds ``__load_id`` and ``__copies``, the number of rows of the tab with the same parsed id."""
+def with_copies(raw: DataFrame, most_sent: int = MOST_SENT_IDS) -> DataFrame:
+    """Adds ``__load_id`` and ``__copies``, the number of rows of the tab with the same parsed id if more than one.
+
+    Only repeated ids are joined. Up to ``most_sent`` of them are sent to all tasks, so that
+    the wide raw rows stay where they are.
+    """
     parsed = raw.withColumn("__load_id", parse_load_id(F.col("Shipment_")))
-    counts = (
+    repeated = cut_lineage(
         parsed.filter(F.col("__load_id").isNotNull())
         .groupBy("__load_id")
         .agg(F.count(F.lit(1)).alias("__copies"))
+        .filter("__copies > 1")
     )
-    return parsed.join(counts, "__load_id", "left")
+    return parsed.join(F.broadcast(repeated) if repeated.count() <= most_sent else repeated, "__load_id", "left")
 
 
 def validate_tab(raw: DataFrame, tab: str) -> tuple[DataFrame, DataFrame]:

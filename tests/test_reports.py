@@ -62,3 +62,23 @@ def test_tab_reconciliation_flags_missing_and_differing(spark, data_dir):
     for r in rows:
         assert (not (r["in_data"] and r["in_accessorials"] and r["in_zip_to_zip"])) or r["differing"]
         assert list(r["differing"]) == sorted(r["differing"])
+
+
+def test_raw_rows_stay_in_place_when_copies_are_counted(spark, capsys):
+    from haulgeo.operators.quality import with_copies
+
+    # Load ids made up for the test.
+    raw = spark.createDataFrame([("7-SH",), ("7-SH",), ("8-SH",), ("PENDING",), (None,)], "Shipment_ string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # As for tables too large to be sent to all tasks.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for most_sent in (10, 0):
+            rows = with_copies(raw, most_sent)
+            got = sorted((r["Shipment_"] or "", (r["__copies"] or 0) > 1) for r in rows.collect())
+            assert got == [("", False), ("7-SH", True), ("7-SH", True), ("8-SH", False), ("PENDING", False)]
+            capsys.readouterr()
+            rows.explain()
+            assert ("SortMergeJoin" in capsys.readouterr().out) == (most_sent == 0)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
