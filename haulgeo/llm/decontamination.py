@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from haulgeo.llm.fm_index import FMIndex
 from haulgeo.llm.staging import small_side, stage
-from haulgeo.llm.words import split_groups, text_bytes
+from haulgeo.llm.words import text_bytes, text_parts
 from haulgeo.runtime import ship_package
 
 #: Words of a test item that make one phrase.
@@ -20,7 +20,7 @@ PHRASE_WORDS = 10
 #: Test items are searched in blocks of about this many bytes, so what a task holds is bounded.
 BLOCK_BYTES = 32_000_000
 #: Texts indexed together.
-SHARD_BYTES = 16_000_000
+SHARD_BYTES = 4_000_000
 #: After lower-casing, bytes outside digits, a-z and non-ASCII letters separate words.
 _SEPARATORS = bytes(b if 0x30 <= b <= 0x39 or 0x61 <= b <= 0x7A or b >= 0x80 else 0x20 for b in range(256))
 
@@ -102,17 +102,15 @@ def _search(rows: DataFrame, items: DataFrame, carry_text: bool) -> DataFrame:
 
     def search(batches):
         for batch in batches:
-            texts = batch.column("text").to_pylist()
-            for start, end in split_groups(texts, SHARD_BYTES):
-                counts, spans, found = search_shard(texts[start:end], shared.value)
-                part = batch.slice(start, end - start)
+            for part, texts in text_parts(batch, SHARD_BYTES):
+                counts, spans, found = search_shard(texts, shared.value)
                 before = zip(part.column("spans").to_pylist(), part.column("items").to_pylist())
                 merged, names = [], []
                 for i, (old_spans, old_items) in enumerate(before):
                     merged.append([{"start": a, "end": b} for a, b in merge_spans([(x["start"], x["end"]) for x in old_spans or ()] + spans.get(i, []))])
                     names.append(sorted({*(old_items or ()), *found.get(i, ())}))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), part.column("text") if carry_text else pa.nulls(end - start, pa.binary()), pa.array(counts), pa.array(merged, _SPANS), pa.array(names, pa.list_(pa.string()))],
+                    [part.column("doc_id"), part.column("text") if carry_text else pa.nulls(len(texts), pa.binary()), pa.array(counts), pa.array(merged, _SPANS), pa.array(names, pa.list_(pa.string()))],
                     names=["doc_id", "text", "n_words", "spans", "items"],
                 )
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulgeo.llm.staging import small_side, stage
-from haulgeo.llm.words import split_groups, text_bytes
+from haulgeo.llm.words import text_bytes, text_parts
 from haulgeo.runtime import ship_package
 
 ORDER = 5
@@ -43,10 +43,10 @@ _PAD = b"\n" * (ORDER - 1)
 
 def _grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """For each byte of each text the last ``ORDER`` bytes as one number, and the texts' lengths. Texts start after line feeds."""
-    data = np.frombuffer(b"".join(_PAD + x.lower() for x in texts), np.uint8).astype(np.uint64)
+    data = np.frombuffer(b"".join(_PAD + x.lower() for x in texts), np.uint8)
     grams = np.zeros(len(data), np.uint64)
     for back in range(ORDER):
-        grams[back:] |= data[: len(data) - back] << np.uint64(8 * back)
+        grams[back:] |= data[: len(data) - back].astype(np.uint64) << np.uint64(8 * back)
     sizes = np.array([len(x) for x in texts], np.int64)
     starts = np.cumsum(sizes + len(_PAD)) - sizes - len(_PAD)
     real = np.ones(len(data), bool)
@@ -71,9 +71,9 @@ def _marked(grams: np.ndarray, sizes: np.ndarray, second: np.ndarray) -> np.ndar
 
 def _count(batches):
     for batch in batches:
-        texts, second = batch.column(0).to_pylist(), batch.column(1).to_numpy(zero_copy_only=False)
-        for start, end in split_groups(texts, 8_000_000):
-            grams, counts = np.unique(_marked(*_grams(texts[start:end]), second[start:end]), return_counts=True)
+        for part, texts in text_parts(batch):
+            second = part.column("second").to_numpy(zero_copy_only=False)
+            grams, counts = np.unique(_marked(*_grams(texts), second), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(counts)], names=["gram", "n"])
 
 
@@ -142,7 +142,7 @@ def train_model(trusted: DataFrame, second: Column | None = None) -> ByteModel:
     With ``second``, rows for which it is true train a second model in the same run.
     """
     ship_package(trusted.sparkSession)
-    counts = trusted.select(text_bytes("text"), F.lit(False) if second is None else second).mapInArrow(_count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    counts = trusted.select(text_bytes("text").alias("text"), (F.lit(False) if second is None else second).alias("second")).mapInArrow(_count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
     shares, weights, chances = {}, {}, {}
     for size in range(ORDER, 0, -1):
         counts = stage(counts, f"grams-{size}")
@@ -170,10 +170,9 @@ def measure_surprise(docs: DataFrame, model: ByteModel, slot_bits: int = SLOT_BI
     def score(batches):
         known_grams, surprise = common.value
         for batch in batches:
-            texts, marks = batch.column("text").to_pylist(), batch.column("second").to_numpy(zero_copy_only=False)
-            for start, end in split_groups(texts, 4_000_000):
-                grams, sizes = _grams(texts[start:end])
-                grams = _marked(grams, sizes, marks[start:end])
+            for part_rows, texts in text_parts(batch, 2_000_000):
+                grams, sizes = _grams(texts)
+                grams = _marked(grams, sizes, part_rows.column("second").to_numpy(zero_copy_only=False))
                 total, known = np.zeros(len(grams) + 1, np.float64), np.empty(len(grams), bool)
                 for at in range(0, len(grams), 262_144):
                     part = grams[at:at + 262_144]
@@ -187,8 +186,7 @@ def measure_surprise(docs: DataFrame, model: ByteModel, slot_bits: int = SLOT_BI
                 pairs, times = np.unique(np.searchsorted(ends, others, "right").astype(np.uint64) << np.uint64(41) | grams[others], return_counts=True)
                 offsets = pa.array(np.searchsorted(pairs >> np.uint64(41), np.arange(len(sizes) + 1, dtype=np.uint64)).astype(np.int32))
                 others = pa.array((pairs & np.uint64((1 << 41) - 1)).view(np.int64))
-                part = batch.slice(start, end - start)
-                columns = [part.column("doc_id"), part.column("lang"), part.column("second"), pa.array(total[ends] - total[ends - sizes]), pa.array(sizes), pa.ListArray.from_arrays(offsets, others), pa.ListArray.from_arrays(offsets, pa.array(times.astype(np.int64)))]
+                columns = [*(part_rows.column(c) for c in ("doc_id", "lang", "second")), pa.array(total[ends] - total[ends - sizes]), pa.array(sizes), pa.ListArray.from_arrays(offsets, others), pa.ListArray.from_arrays(offsets, pa.array(times.astype(np.int64)))]
                 yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "lang", "second", "bits", "size", "others", "times"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulgeo.llm.staging import small_side, stage
-from haulgeo.llm.words import text_bytes
+from haulgeo.llm.words import text_bytes, text_parts
 from haulgeo.operators.components import connected_components
 from haulgeo.runtime import ship_package
 
@@ -160,11 +160,12 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, radius: int =
 
     def prints(batches):
         for batch in batches:
-            values = np.array([fingerprint(x, shingle_words) for x in batch.column(1).to_pylist()], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values.view(np.int64))], names=["doc_id", "fp"])
+            for part, texts in text_parts(batch):
+                values = np.array([fingerprint(x, shingle_words) for x in texts], np.uint64)
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(values.view(np.int64))], names=["doc_id", "fp"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    rows = stage(docs.select("doc_id", text_bytes("text")).mapInArrow(prints, f"doc_id {kind}, fp long"), "simhash")
+    rows = stage(docs.select("doc_id", text_bytes("text").alias("text")).mapInArrow(prints, f"doc_id {kind}, fp long"), "simhash")
     distinct = stage(rows.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "simhash-distinct")
     linked = connected_components(fingerprint_links(distinct, radius))
     members = distinct.join(linked, F.col("fp") == F.col("vertex"), "left").select("fp", "first_id", F.coalesce("component", "fp").alias("component"))
