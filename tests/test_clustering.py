@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from haulgeo.functions.sphere import chord_of_distance, to_xyz
+from haulgeo.operators import components
 from haulgeo.operators.clustering import cluster_centroids, cluster_labels
 from haulgeo.operators.components import connected_components
 
@@ -99,3 +100,13 @@ def test_fact_table_clusters_match_union_find(spark, data_dir):
     by_point = _union_find_labels([pts[k] for k in keys], xyz, 75_000.0)
     want = {lid: by_point[pts[(g["lon"], g["lat"])]] for lid, g in rows}
     assert got == want
+
+
+def test_component_rounds_end_once_only_stars_are_left(spark, monkeypatch):
+    made, cut = [], components.cut_lineage
+    monkeypatch.setattr(components, "cut_lineage", lambda df: made.append(1) or cut(df))
+    edges = spark.createDataFrame([(1, 2), (3, 1), (4, 5), (5, 5), (None, 7)], "u long, v long")
+    found = {r["vertex"]: r["component"] for r in components.connected_components(edges).collect()}
+    assert found == {1: 1, 2: 1, 3: 1, 4: 4, 5: 4}
+    # The edges themselves and one round.
+    assert len(made) == 2
